@@ -15,16 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.session import materialize
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str | Column],
                    order: Sequence[str | Column]) -> DataFrame:
     """Keep one row per key: the greatest by ``order`` (descending, NULLs last).
 
     Exact repeated lines are identical candidates of one key, so they collapse
-    here too.  The ``row_number() == 1`` filter lets Spark apply a partial
+    here too.  The choice is deterministic.  The ``row_number() == 1`` filter lets Spark apply a partial
     group limit before the shuffle.
     """
     order_cols = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order]
+    # Remaining ties between different lines are broken by a hash of the whole row, so a
+    # re-evaluation (another branch of the plan, or a recomputed task) picks the same line.
+    order_cols.append(F.xxhash64(*[F.col(c) for c in df.columns]).desc())
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return (df.withColumn("_latest_rank", F.row_number().over(w))
             .where(F.col("_latest_rank") == 1)
@@ -39,14 +44,17 @@ def row_positions(df: DataFrame, groups: Sequence[str], order: Sequence[str | Co
     Rows are range-partitioned on (groups, order), so a large group spans many
     partitions.  Each partition reports, per group, its first row id and row
     count; a window over that small table gives each (partition, group) its
-    offset.  With ``count_col`` the group size is added too.
+    offset.  With ``count_col`` the group size is added too.  The partitioned rows
+    are stored once in the shared checkpoint folder before the two branches read them.
     """
     sort_cols = [F.col(g) for g in groups] + [F.col(c) if isinstance(c, str) else c for c in order]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *sort_cols)
-               .sortWithinPartitions(*sort_cols)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_rowid", F.monotonically_increasing_id()))
+    # Partition ids and row ids are fixed by storing them once: the count branch and
+    # the row branch then read the same rows, and a recomputed task cannot renumber.
+    ordered = materialize(df.repartitionByRange(n, *sort_cols)
+                          .sortWithinPartitions(*sort_cols)
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_rowid", F.monotonically_increasing_id()), "positions")
     block = Window.partitionBy(*groups).orderBy("_part")
     counts = (ordered.groupBy(*groups, "_part")
               .agg(F.min("_rowid").alias("_first"), F.count(F.lit(1)).alias("_n"))

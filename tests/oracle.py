@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -31,10 +32,14 @@ def _norm(v):
         return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     return v
 
 
