@@ -29,7 +29,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str | Column],
     order_cols = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order]
     # Remaining ties between different lines are broken by a hash of the whole row, so a
     # re-evaluation (another branch of the plan, or a recomputed task) picks the same line.
-    order_cols.append(F.xxhash64(*[F.col(c) for c in df.columns]).desc())
+    hashable = [f.name for f in df.schema.fields
+                if "map<" not in f.dataType.simpleString() and "variant" not in f.dataType.simpleString()]
+    if hashable:
+        order_cols.append(F.xxhash64(*[F.col(c) for c in hashable]).desc())
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return (df.withColumn("_latest_rank", F.row_number().over(w))
             .where(F.col("_latest_rank") == 1)

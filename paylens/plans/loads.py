@@ -20,7 +20,7 @@ from paylens.operators.cleaning import drop_incomplete, fill_missing, round_doub
 from paylens.operators.ranking import dense_numbers, latest_per_key
 from paylens.plans.current import keyed_lines
 from paylens.sources.schemas import ALLOWANCE_COLUMNS
-from paylens.session import materialize
+from paylens.session import materialize, scratch_path
 from paylens.sources.tables import read_table
 
 MULTISITE_OUT = ["employee", "employer_id", "payroll_number", "pay_from_date", "division", "team",
@@ -174,9 +174,10 @@ def write_layout(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def load_all_payrolls(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Run the four layout loads, store one table per layout under ``out_dir`` and report
-    rows read and written per layout."""
+def load_all_payrolls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the four layout loads, store one table per layout under ``out_dir`` (a fresh
+    folder under the shared checkpoint root by default) and report rows read and written."""
+    out_dir = out_dir or scratch_path(spark, "payroll-layouts")
     rows = []
     for layout, (table, load) in LAYOUT_LOADS.items():
         read = read_table(spark, data_dir, table).count()
