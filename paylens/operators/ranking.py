@@ -19,14 +19,16 @@ from paylens.session import materialize
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str | Column],
-                   order: Sequence[str | Column]) -> DataFrame:
-    """Keep one row per key: the greatest by ``order`` (descending, NULLs last).
+                   order: Sequence[str | Column], smallest: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per key: the greatest by ``order`` (descending, NULLs last), then the
+    smallest by ``smallest``.
 
     Exact repeated lines are identical candidates of one key, so they collapse
     here too.  The choice is deterministic.  The ``row_number() == 1`` filter lets Spark apply a partial
     group limit before the shuffle.
     """
     order_cols = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order]
+    order_cols += [F.col(c).asc_nulls_last() for c in smallest]
     # Remaining ties between different lines are broken by a hash of the whole row, so a
     # re-evaluation (another branch of the plan, or a recomputed task) picks the same line.
     hashable = [f.name for f in df.schema.fields
