@@ -73,7 +73,7 @@ def reduce_lines(lines: DataFrame) -> DataFrame:
 def upsert(target: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
     """Insert update keys missing from the target; replace every non-key column of
     existing keys by the update's values; other target rows stay."""
-    kept = target.join(updates.select(*key), on=key, how="left_anti")
+    kept = target.join(updates.select(*key), on=key, how="left_anti").select(*target.columns)
     return kept.unionByName(updates.select(*target.columns))
 
 
@@ -93,7 +93,7 @@ def upsert_payroll_snapshot(spark: SparkSession, data_dir: str,
     stored = spark.read.parquet(f"{base}/v1")
     updates = reduce_lines(lines.where(F.col("loaded_at") >= t)).select(*SOURCE_COLUMNS)
     upsert(stored, updates, SNAPSHOT_KEY).write.mode("errorifexists").parquet(f"{base}/v2")
-    return spark.read.parquet(f"{base}/v2")
+    return spark.read.parquet(f"{base}/v2").select(*SOURCE_COLUMNS)
 
 
 def anonymized_extract(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
