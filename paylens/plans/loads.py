@@ -10,6 +10,9 @@ or after new lines arrive leaves exactly the load's result over all lines presen
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,9 +172,15 @@ LAYOUT_LOADS = {
 
 
 def write_layout(df: DataFrame, path: str) -> DataFrame:
-    """Store a cleaned layout table (whole-table overwrite keyed by ``employee``)."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Store a cleaned layout table as a new version folder under ``path`` and return it.
+
+    Each run adds ``version=<run id>``; readers take the newest complete version, so a
+    rerun after a stop, or after more lines arrive, publishes the load's full result
+    without touching earlier versions.
+    """
+    version = f"{path.rstrip('/')}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
+    df.write.mode("errorifexists").parquet(version)
+    return df.sparkSession.read.parquet(version)
 
 
 def load_all_payrolls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -58,8 +58,8 @@ def peer_pay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_peer_labels(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write the benchmarked table to ``path`` and return it read back (lineage cut)."""
-    peer_pay_labels(spark, data_dir).write.mode("overwrite").parquet(path)
+    """Write the benchmarked table to a new folder ``path`` and return it read back."""
+    peer_pay_labels(spark, data_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -14,6 +14,7 @@ from paylens.operators.reports import gap_ratio
 from paylens.plans.current import load_current
 from paylens.plans.sql_common import CURRENT_SQL, FOLD_GENDER_SQL
 from paylens.sources import prices as src
+from paylens.session import materialize, scratch_path
 from paylens.sources.tables import read_table
 
 
@@ -119,9 +120,12 @@ def extract_price_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*src.PRICE_COLUMNS, "page_id")
 
 
-def export_price_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One JSON price document per city, nested from the extracted page prices."""
-    return src.nest_documents(extract_price_pages(spark, data_dir))
+def export_price_documents(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One JSON price document per city, nested from the extracted page prices, and written
+    as one text file per city folder under ``out_path`` (a new folder)."""
+    docs = materialize(src.nest_documents(extract_price_pages(spark, data_dir)), "price-documents")
+    src.write_documents(docs, out_path or scratch_path(spark, "price-documents-export"))
+    return docs
 
 
 # Reference SQL (DuckDB).

@@ -13,8 +13,8 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return reader.csv(path)
 
 
-def csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a CSV folder with a header row; NULLs become empty fields."""
+def csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a new CSV folder with a header row; NULLs become empty fields."""
     df.write.mode(mode).option("header", True).option("nullValue", "").csv(path)
 
 

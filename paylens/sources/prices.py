@@ -130,4 +130,4 @@ def nest_documents(prices: DataFrame) -> DataFrame:
 
 def write_documents(docs: DataFrame, path: str) -> None:
     """One JSON text file per city folder (``city=<name>/``), the layout the price service reads."""
-    docs.repartition("city").write.mode("overwrite").partitionBy("city").text(path)
+    docs.repartition("city").write.mode("errorifexists").partitionBy("city").text(path)

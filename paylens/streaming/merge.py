@@ -4,7 +4,8 @@ Each micro-batch is reduced to one row per key, merged with the stored rows of
 only the partitions it touches, staged in the shared checkpoint folder and then
 written with dynamic partition overwrite.  The merge is a max over an ordering,
 so replaying a batch after a restart gives the same table, and the job never
-overwrites files it is reading.
+overwrites files it is reading.  The target is the stream's own upserted table:
+only partitions this job wrote are replaced.
 """
 
 from __future__ import annotations
@@ -37,6 +38,6 @@ def merge_partitions(updates: DataFrame, target_path: str, partition_col: str,
     else:
         merged = combine(updates)
     staged = scratch_path(spark, f"stream-merge-{epoch_id}")
-    merged.write.mode("overwrite").parquet(staged)
+    merged.write.mode("errorifexists").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
