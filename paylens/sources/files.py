@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
     """CSV with a header row; quoted header names and values may hold newlines."""
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     if schema:
@@ -46,3 +46,25 @@ def table_write(df: DataFrame, url: str, table: str, mode: str = "append",
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.mode(mode).save()
+
+
+def layout_files(spark: SparkSession, folder: str, layout: str) -> list[str]:
+    """Export files in ``folder`` named ``*_<layout>.csv``, matched ignoring case.
+
+    Only the folder listing is read (through the cluster file system); the files are
+    neither opened nor renamed.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    suffix = f"_{layout}.csv".lower()
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(path)
+                  if st.isFile() and st.getPath().getName().lower().endswith(suffix))
+
+
+def layout_scan(spark: SparkSession, folder: str, layout: str, schema: str | None = None) -> DataFrame:
+    """Read every export of one layout from a folder (header CSV, multi-line values)."""
+    files = layout_files(spark, folder, layout)
+    if not files:
+        raise FileNotFoundError(f"no *_{layout}.csv export in {folder}")
+    return csv_scan(spark, files, schema)
