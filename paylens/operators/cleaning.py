@@ -47,3 +47,25 @@ def drop_sparse_columns(df: DataFrame, max_null: float = 0.4,
     """Keep columns whose NULL share is strictly below ``max_null``."""
     drop = [c for c in sparse_columns(df, max_null) if c not in protect]
     return df.drop(*drop)
+
+
+def normalize_columns(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
+    """Canonical column names: explicit renames first, then trimmed, lower-cased, with
+    runs of spaces, line breaks and punctuation turned into single underscores."""
+    import re
+
+    renames = renames or {}
+
+    def canon(name: str) -> str:
+        name = renames.get(name, name)
+        return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+
+    return df.toDF(*[canon(c) for c in df.columns])
+
+
+def recode(df: DataFrame, column: str, mapping: dict, out_col: str | None = None,
+           default=None) -> DataFrame:
+    """Map values through a fixed dictionary (a literal map, no join); others get ``default``."""
+    pairs = [x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))]
+    looked = F.element_at(F.create_map(*pairs), F.col(column).cast("string"))
+    return df.withColumn(out_col or column, F.coalesce(looked, F.lit(default)) if default is not None else looked)

@@ -131,3 +131,12 @@ def test_classification_report_from_counts(spark):
     rep = {r["class"]: r for r in reports.classification_report(cm, ["g"], ["a", "b", "c"]).collect()}
     assert rep["weighted"].accuracy == pytest.approx(514 / 561)
     assert rep["weighted"].f1 == pytest.approx(0.917, abs=1e-3)
+
+
+def test_normalize_columns_and_recode(spark):
+    df = spark.createDataFrame([("Female", "underpaid")], ["Gender ", "Pay\nLabel"])
+    norm = cleaning.normalize_columns(df, {"Gender ": "sex"})
+    assert norm.columns == ["sex", "pay_label"]
+    coded = cleaning.recode(norm, "pay_label", {"underpaid": 0, "fairly_paid": 1, "overpaid": 2}, "code")
+    coded = cleaning.recode(coded, "sex", {"Female": 1, "Male": 2}, "sex_code")
+    assert tuple(coded.select("code", "sex_code").first()) == (0, 1)
