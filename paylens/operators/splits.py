@@ -43,3 +43,15 @@ def cohort(df: DataFrame, column: str, value: str, out_col: str = "is_train",
         return v
     target = fold(F.lit(value))
     return df.withColumn(out_col, F.coalesce(fold(F.col(column)) == target, F.lit(False)))
+
+
+def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, k: int = 5,
+                     seed: int = 42, group: Sequence[str] = ()) -> DataFrame:
+    """Folds 0..k-1 balanced within each class: rows of a class (per group) are ordered by a
+    seeded key hash and dealt round-robin, so every fold gets each class's share to within
+    one row.  Positions come from the distributed ``row_positions``."""
+    from paylens.operators.ranking import row_positions
+
+    h = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in keys], F.lit(int(seed))))
+    ranked = row_positions(h, [*group, label], ["_h", *keys], position_col="_p")
+    return ranked.withColumn("fold", (F.col("_p") % k).cast("int")).drop("_h", "_p")

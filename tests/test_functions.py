@@ -140,3 +140,31 @@ def test_normalize_columns_and_recode(spark):
     coded = cleaning.recode(norm, "pay_label", {"underpaid": 0, "fairly_paid": 1, "overpaid": 2}, "code")
     coded = cleaning.recode(coded, "sex", {"Female": 1, "Male": 2}, "sex_code")
     assert tuple(coded.select("code", "sex_code").first()) == (0, 1)
+
+
+def test_stratified_folds_balance_each_class(spark):
+    from paylens.operators import splits
+
+    rows = [(f"k{i:03d}", "a" if i % 3 else "b") for i in range(90)]
+    df = spark.createDataFrame(rows, "key string, label string")
+    out = splits.stratified_folds(df, ["key"], "label", 5).groupBy("label", "fold").count().collect()
+    sizes = {}
+    for r in out:
+        sizes.setdefault(r.label, []).append(r["count"])
+    assert all(max(v) - min(v) <= 1 and len(v) == 5 for v in sizes.values())
+
+
+def test_vote_all_k_matches_single_votes(spark):
+    from paylens.operators import neighbours
+
+    labels = ["a", "b", "b", "a", "a", "c"]
+    rows = [(1, "q1", r + 1, f"n{r}", lab, float(r)) for r, lab in enumerate(labels)]
+    rows += [(1, "q2", r + 1, f"m{r}", lab, float(r)) for r, lab in enumerate(reversed(labels))]
+    neigh = spark.createDataFrame(rows, "g long, query string, rank int, neighbour string, label string, distance double")
+    every = {(r.query, r.k): (r.predicted_label, r.vote_share)
+             for r in neighbours.vote_all_k(neigh, "g", range(1, 7)).collect()}
+    for k in range(1, 7):
+        for r in neighbours.vote(neigh, "g", k).collect():
+            assert every[(r.query, k)] == (r.predicted_label, r.vote_share)
+    assert every[("q1", 3)] == ("b", 2 / 3)
+    assert every[("q1", 4)] == ("a", 0.5)
