@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import archive, boilerplate, bpe, decontaminate, quality, secrets, token_store
+from paylens.llm import archive, boilerplate, bpe, decontaminate, jaccard, quality, secrets, token_store
 from paylens.llm.texts import read_table
 from paylens.session import scratch_path
 
@@ -83,3 +83,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
         decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are linked by near-identical texts."""
+    return jaccard.group_similar(read_table(spark, data_dir, "documents"))
