@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from paylens.llm.components import connected_components
-from paylens.llm.texts import broadcast_if_small, id_and_text, row_key
+from paylens.llm.texts import WordHashes, broadcast_if_small, id_and_text, row_key
 from paylens.session import materialize
 
 WORDS = 5
@@ -39,14 +39,6 @@ BUCKET = 4_000  # classes compared in one task; larger buckets are split into pa
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
 def shingles(text: str, hashes: dict[bytes, int]) -> np.ndarray:
     """Sorted distinct shingle hashes; a text of fewer than ``WORDS`` words is one shingle."""
     words = text.encode().lower().split()
@@ -72,7 +64,7 @@ def _signatures(docs: DataFrame, id_col: str) -> DataFrame:
     schema = StructType([key, docs.schema[id_col], StructField("n", LongType()), StructField("class", LongType()), StructField("first", ArrayType(LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
+        hashes = WordHashes()
         for batch in batches:
             sets = [shingles(text, hashes) for text in batch.column(2).to_pylist()]
             classes = [xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63 for x in sets]
@@ -90,7 +82,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     schema = StructType([StructField("class", LongType()), StructField("shingles", ArrayType(LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
+        hashes = WordHashes()
         for batch in batches:
             sets = pa.array([shingles(text, hashes) for text in batch.column(1).to_pylist()], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=schema.names)

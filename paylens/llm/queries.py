@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import archive, boilerplate, bpe, decontaminate, jaccard, quality, secrets, token_store
+from paylens.llm import archive, boilerplate, bpe, decontaminate, jaccard, language_model, quality, repeats, secrets, token_store
 from paylens.llm.texts import read_table
 from paylens.session import scratch_path
 
@@ -88,3 +88,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are linked by near-identical texts."""
     return jaccard.group_similar(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once long repeats of earlier text are removed."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents, chosen by id, is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out)

@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,3 +60,13 @@ def row_key(id_col: str, text_col: str) -> Column:
 def broadcast_if_small(df: DataFrame, n_rows: int, most_rows: int = 200_000) -> DataFrame:
     """Mark ``df`` for broadcast only if its counted rows stay under a bound; else Spark shuffles both sides."""
     return F.broadcast(df) if n_rows <= most_rows else df
+
+
+class WordHashes(dict):
+    """64-bit hashes of words as unsigned integers; at most a million words are remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 1_000_000:
+            self.clear()
+        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
