@@ -16,12 +16,20 @@ from paylens.session import materialize
 
 WINDOW = 13
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words_of(text: Column) -> Column:
     """Words after lower-casing A-Z; null has none."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
+    text = F.coalesce(text, F.lit(""))
+    ascii_only = F.octet_length(text) == F.length(text)  # lower() is faster and does the same there
+    return F.regexp_extract_all(F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER)), F.lit(WORD), F.lit(0))
+
+
+def count_words(text: Column) -> Column:
+    """Number of ``words_of``; letter case does not matter for it."""
+    return F.size(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(ANY_CASE_WORD), F.lit(0))).cast("long")
 
 
 def item_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -80,7 +88,7 @@ def find_passages(
     named = occurs.select("row", "window").distinct().join(broadcast_if_small(windows, n_windows), "window")
     named = named.select("row", F.explode("items").alias("item")).groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("items"))
     return (
-        docs.select(id_col, "row", F.size(words_of(F.col(text_col))).cast("long").alias("n_words"))
+        docs.select(id_col, "row", count_words(F.col(text_col)).alias("n_words"))
         .join(hits.join(named, "row", "left"), "row", "left")
         .select(
             id_col, "row", "n_words",
