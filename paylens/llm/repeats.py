@@ -106,29 +106,31 @@ def _keys(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long")
 
 
-def _repeated_runs(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Runs whose key is in ``keys``: ``(doc, key, run, start, n, bytes)``."""
+def _runs_like(docs: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
+    """Runs whose key or hash (``by``) is in ``wanted``: ``(doc, key, run, start, n)``, and ``bytes`` if found by hash."""
     known = None
-    if keys.count() <= SENT_KEYS:
-        known = docs.sparkSession.sparkContext.broadcast(np.sort(keys.toPandas()["key"].to_numpy(np.int64)))
+    if wanted.count() <= SENT_KEYS:
+        known = docs.sparkSession.sparkContext.broadcast(np.sort(wanted.toPandas()[by].to_numpy(np.int64)))
     longs = [StructField(name, LongType()) for name in ("key", "run", "start", "n")]
-    schema = StructType([docs.schema["doc"], *longs, StructField("bytes", BinaryType())])
+    schema = StructType([docs.schema["doc"], *longs, *([StructField("bytes", BinaryType())] if by == "run" else [])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, lengths in _pieces(batch.column(1)):
                 text, start, n, key, whole = _runs(data, lengths)
                 if known is not None and len(key):
-                    near = np.minimum(np.searchsorted(known.value, key), max(0, len(known.value) - 1))
-                    keep = known.value[near] == key if len(known.value) else np.zeros(len(key), bool)
+                    each = key if by == "key" else whole
+                    near = np.minimum(np.searchsorted(known.value, each), max(0, len(known.value) - 1))
+                    keep = known.value[near] == each if len(known.value) else np.zeros(len(key), bool)
                     text, start, n, key, whole = (x[keep] for x in (text, start, n, key, whole))
-                raw, at = data.tobytes(), (np.cumsum(lengths) - lengths)[text] + start
-                parts = [raw[a:b] for a, b in zip(at.tolist(), (at + n + LENGTH - 1).tolist(), strict=True)]
-                columns = [batch.column(0).take(pa.array(text + first)), *map(pa.array, (key, whole, start, n)), pa.array(parts, pa.binary())]
+                columns = [batch.column(0).take(pa.array(text + first)), *map(pa.array, (key, whole, start, n))]
+                if by == "run":
+                    raw, at = data.tobytes(), (np.cumsum(lengths) - lengths)[text] + start
+                    columns.append(pa.array([raw[a:b] for a, b in zip(at.tolist(), (at + n + LENGTH - 1).tolist(), strict=True)], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     found = docs.select("doc", "text").mapInArrow(run, schema)
-    return found if known is not None else found.join(keys, "key", "left_semi")
+    return found if known is not None else found.join(wanted, by, "left_semi")
 
 
 def previous_factors(data: np.ndarray, starts: np.ndarray, order: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -162,9 +164,11 @@ def _factor_spans(edges: DataFrame) -> DataFrame:
         inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         starts = np.repeat(np.cumsum(sizes) - sizes, n) + inner
         place = rows["start"].to_numpy()[text] + inner
-        order = np.lexsort((place, rows["hash"].to_numpy()[text], rows["id"].to_numpy()[text]))
+        places = [place, rows["hash"].to_numpy()[text], rows["id"].to_numpy()[text]]
+        order = np.lexsort(places)
+        next_place = np.any([x[order][1:] != x[order][:-1] for x in places], axis=0)
         position = np.empty(len(order), np.int64)
-        position[order] = np.arange(len(order))
+        position[order] = np.concatenate([[0], np.cumsum(next_place)])  # repeated rows stand at the same place
         hit = previous_factors(np.frombuffer(b"".join(parts), np.uint8), starts, position)
         chosen, at = text[hit], place[hit]
         new = np.ones(len(at), bool)
@@ -192,7 +196,7 @@ def _factor_spans(edges: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans ``(doc, start, end)`` of ``docs(doc, text)`` covered by strings of ``LENGTH`` bytes that also start earlier."""
     keys = _keys(docs).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    runs = materialize(_repeated_runs(docs, materialize(keys, "keys")), "runs")
+    runs = materialize(_runs_like(docs, materialize(keys, "keys"), "key"), "runs")
 
     place = F.struct("doc", "start")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.min("key").alias("key"), F.count("*").alias("copies"))
@@ -201,8 +205,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     whole = later.select("doc", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
 
     shared = firsts.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    edges = firsts.join(shared, "key").select("run", "first", "kinds")
-    edges = materialize(runs.join(edges, "run").where(place == F.col("first")).select("doc", "key", "start", "n", "bytes", "kinds"), "edges")
+    edges = materialize(firsts.join(shared, "key").select("run", "first", "kinds"), "edge-runs")
+    edges = _runs_like(docs, edges.select("run"), "run").join(edges, "run").where(place == F.col("first"))
+    edges = materialize(edges.select("doc", "key", "start", "n", "bytes", "kinds"), "edges")
     ordered = edges.withColumns({"id": F.coalesce(F.col("doc.id").cast("long"), F.lit(-(2**63))), "hash": F.col("doc.hash")})
     factors = _factor_spans(ordered.where(F.col("kinds") <= CROWD))
 
