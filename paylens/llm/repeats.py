@@ -33,7 +33,7 @@ from paylens.session import materialize
 LENGTH = 100
 KEY = 32
 CROWD = 2_000
-PIECE = 1 << 20  # bytes hashed at a time
+PIECE = 1 << 17  # bytes hashed at a time; small enough for processor caches
 SENT_KEYS = 20_000_000  # most repeated keys sent to every task (8 bytes each); more are joined by a shuffle
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(2**31 - 1)
