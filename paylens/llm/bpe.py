@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +20,22 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from paylens.llm.texts import id_and_text, word_chunks
+from paylens.llm.texts import ChunkIds, id_and_text, word_chunks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_CHUNKS = 400_000
 _NO_PAIR = 1 << 60
 
 
-def read_ranks(path: str | None = None) -> dict[bytes, int]:
-    """Merge ranks of a ``.tiktoken`` file; by default that of the folder ``TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
+def read_vocabulary(path: str | None = None) -> bytes:
+    """Contents of a ``.tiktoken`` file; by default that of the folder ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+@lru_cache(maxsize=1)
+def parse_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """Merge rank of every token."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines()) if token}
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -83,46 +89,39 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _ChunkIds(dict):
-    """Ids of text chunks as little-endian 32-bit integers, worked out when first asked for."""
-
-    def __init__(self, lead: str, ranks: dict[bytes, int], pattern: regex.Pattern):
-        super().__init__()
-        self.lead, self.ranks, self.pattern = lead, ranks, pattern
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-        ids = [i for piece in self.pattern.findall(self.lead + chunk) for i in merge_piece(piece.encode(), self.ranks)]
-        self[chunk] = found = np.array(ids, "<i4").tobytes()
-        return found
-
-
 class Encoder:
-    """Encodes whole texts; the ids of recent chunks are kept, at most ``CACHED_CHUNKS`` of them."""
+    """Encodes whole texts; the ids of recent chunks are kept."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        compiled = regex.compile(pattern)
-        self.first, self.later = _ChunkIds("", ranks, compiled), _ChunkIds(" ", ranks, compiled)
+        pieces = regex.compile(pattern).findall
+        encode = lambda chunk: array("i", [i for piece in pieces(chunk) for i in merge_piece(piece.encode(), ranks)]).tobytes()
+        marks = lru_cache(maxsize=10_000)(encode)
+        self.first, self.later = ChunkIds(marks), ChunkIds(lambda chunk: (encode if chunk[0] == " " else marks)(chunk), " ")
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        chunks = word_chunks(text)
-        return self.first[chunks[0]] + b"".join(map(self.later.__getitem__, chunks[1:]))
+        first, *later = word_chunks(text)
+        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: bytes) -> Encoder:
+    """One encoder for all tasks of a worker process, so that its chunks stay known."""
+    return Encoder(parse_ranks(vocabulary))
 
 
-def encode_texts(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(df: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row ``(id_col, ids array<int>)`` for each row of ``df``.
 
     Null and empty texts give no ids. Repeated rows and null ids are encoded like any other,
     an empty table gives an empty one, and further columns of ``df`` are ignored.
     """
-    shared = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, not corpus data
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)  # a vocabulary file, not corpus data
     schema = StructType([df.schema[id_col], StructField("ids", ArrayType(IntegerType(), False))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared.value)
         for batch in batches:
             found = [encoder.encode(text) for text in batch.column(1).to_pylist()]
             offsets = np.zeros(len(found) + 1, np.int32)
@@ -133,12 +132,12 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
     return id_and_text(df, id_col, text_col).mapInArrow(run, schema)
 
 
-def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
+def decode_ids(df: DataFrame, vocabulary: bytes, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
     """Add the bytes that ``ids_col`` stands for; a null list gives no bytes.
 
     An existing column named ``out_col`` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    shared = df.sparkSession.sparkContext.broadcast({rank: token for token, rank in parse_ranks(vocabulary).items()})
     df = df.drop(out_col)
     schema = StructType([*df.schema.fields, StructField(out_col, BinaryType())])
 

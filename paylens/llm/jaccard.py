@@ -93,8 +93,8 @@ def _sets(docs: DataFrame) -> DataFrame:
 def _ranked(sets: DataFrame) -> DataFrame:
     """Order each set from rare to frequent; ``prefix`` is the part that linked sets must share a shingle of."""
     counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas().sort_values("shingle")
-    known = sets.sparkSession.sparkContext.broadcast((frequent["shingle"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    frequent = counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow().sort_by("shingle")
+    known = sets.sparkSession.sparkContext.broadcast((frequent["shingle"].to_numpy(), frequent["n"].to_numpy()))
     schema = StructType([*sets.schema.fields, StructField("prefix", ArrayType(LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -144,8 +144,9 @@ def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text_co
 
 def _score_sent(docs: DataFrame, words: DataFrame, model, total: int, distinct: int, id_col: str) -> DataFrame:
     """Scores with all word counts at hand in every task."""
-    known = words.toPandas().sort_values("key")
-    lexicon = docs.sparkSession.sparkContext.broadcast((known["key"].to_numpy(np.int64), known["n"].to_numpy(np.int64).astype(np.uint32 if total < 2**32 else np.int64)))
+    known = words.toArrow()
+    order = np.argsort(known["key"].to_numpy())
+    lexicon = docs.sparkSession.sparkContext.broadcast(tuple(known[name].to_numpy()[order] for name in ("key", "n")))
     fields = [StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()), StructField("score", DoubleType())]
     schema = StructType([docs.schema[id_col], *fields])
     whole = total + distinct + 1

@@ -12,9 +12,9 @@ from paylens.session import scratch_path
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the byte-level BPE ranks, decode the ids, and give digests of both."""
-    ranks = bpe.read_ranks()
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks)
-    return bpe.decode_ids(encoded, ranks).select(
+    vocabulary = bpe.read_vocabulary()
+    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    return bpe.decode_ids(encoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),

@@ -110,7 +110,7 @@ def _runs_like(docs: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
     """Runs whose key or hash (``by``) is in ``wanted``: ``(doc, key, run, start, n)``, and ``bytes`` if found by hash."""
     known = None
     if wanted.count() <= SENT_KEYS:
-        known = docs.sparkSession.sparkContext.broadcast(np.sort(wanted.toPandas()[by].to_numpy(np.int64)))
+        known = docs.sparkSession.sparkContext.broadcast(np.sort(wanted.select(by).toArrow()[by].to_numpy()))
     longs = [StructField(name, LongType()) for name in ("key", "run", "start", "n")]
     schema = StructType([docs.schema["doc"], *longs, *([StructField("bytes", BinaryType())] if by == "run" else [])])
 

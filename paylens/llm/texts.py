@@ -70,3 +70,28 @@ class WordHashes(dict):
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
+
+
+class ChunkIds(dict):
+    """Ids of text chunks as little-endian 32-bit integers, worked out when first asked for.
+
+    Split patterns part a letter or digit from the marks after it, so ``word.`` and ``word,`` share the
+    ids of ``word``. At most ``most`` chunks are remembered.
+    """
+
+    MARKS = ".,;:!?*$#%&|<>"
+
+    def __init__(self, encode: Callable[[str], bytes], lead: str = "", most: int = 1_000_000):
+        super().__init__()
+        self.encode, self.lead, self.most = encode, lead, most
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        stem = chunk.rstrip(self.MARKS)
+        if stem != chunk and stem and stem[-1].isalnum():
+            found = self[stem] + self.encode(chunk[len(stem) :])
+        else:
+            found = self.encode(self.lead + chunk)
+        self[chunk] = found
+        return found

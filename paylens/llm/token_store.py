@@ -9,7 +9,9 @@ Shards are Parquet rows, so any file system that Spark reaches can hold them.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from paylens.llm.texts import id_and_text, word_chunks
+from paylens.llm.texts import ChunkIds, id_and_text, word_chunks
 
 SHARD_TOKENS = 2_000_000
 RANK_STEP = 512
-CACHED_CHUNKS = 400_000
 
 
 class WaveletMatrix:
@@ -103,29 +104,21 @@ class WaveletMatrix:
         return ids
 
 
-class _LibraryEncoder:
-    """Whole texts to ids by a ``tokenizers`` file; ids of recent chunks are kept, at most ``CACHED_CHUNKS``."""
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """Whole texts to ids by a ``tokenizers`` file; all tasks of a worker process share the chunks it knows."""
+    from tokenizers import Tokenizer
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    encode = lambda chunk: array("I", tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids).tobytes() if chunk else b""
+    marks = lru_cache(maxsize=10_000)(encode)
+    first, later = ChunkIds(marks), ChunkIds(lambda chunk: (encode if chunk[0] == " " else marks)(chunk), " ")
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
+    def run(text: str) -> bytes:
+        start, *rest = word_chunks(text)
+        return first[start] + b"".join(map(later.__getitem__, rest))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        chunked = []
-        for text in texts:
-            first, *later = word_chunks(text)
-            chunked.append([first, *map(" ".__add__, later)])
-        known = self.known
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
-        new = list({chunk for chunks in chunked for chunk in chunks if chunk not in known})
-        for start in range(0, len(new), 50_000):
-            part = new[start : start + 50_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[chunk] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
+    return run
 
 
 SHARD_SCHEMA = [
@@ -155,7 +148,7 @@ def write_tokens(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, shard = _LibraryEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encode, part, shard = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         doc_ids: list = []
         found: list[bytes] = []
         size = 0
@@ -167,15 +160,14 @@ def write_tokens(
 
         for batch in batches:
             kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.binary())] * 2, pa.list_(batch.column(0).type)]
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist()), strict=True):
-                    doc_ids.append(doc_id)
-                    found.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= SHARD_TOKENS:
-                        yield flush()
-                        doc_ids, found, size, shard = [], [], 0, shard + 1
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                ids = encode(text)
+                doc_ids.append(doc_id)
+                found.append(ids + end)
+                size += len(ids) // 4 + 1
+                if size >= SHARD_TOKENS:
+                    yield flush()
+                    doc_ids, found, size, shard = [], [], 0, shard + 1
         if found:
             yield flush()
 
