@@ -40,7 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
-    return bpe.encode_texts(docs, bpe.read_ranks())
+    return bpe.encode_texts(docs, bpe.read_vocabulary())
 
 
 STAGES = [
