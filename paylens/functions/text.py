@@ -81,8 +81,9 @@ def _timestamp_from_micros(micros: Column) -> Column:
 
 
 def year_ends_since(c, as_of) -> Column:
-    """Number of 31 Decembers between a date and ``as_of``: year(as_of + 1 day) - year(date), >= 0."""
-    return F.greatest(F.lit(0), F.year(F.date_add(_col(as_of), 1)) - F.year(_col(c)))
+    """Number of 31 Decembers between a date and ``as_of``: year(as_of + 1 day) - year(date), >= 0; NULL if either is."""
+    years = F.year(F.date_add(_col(as_of), 1)) - F.year(_col(c))
+    return F.when(years.isNotNull(), F.greatest(F.lit(0), years))
 
 
 def label_key(c="review_label") -> Column:

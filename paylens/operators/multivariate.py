@@ -40,7 +40,10 @@ def _covariance(pdf: pd.DataFrame):
     n = z[0, 0]
     p = z.shape[0] - 2
     mean = z[0, 1:p + 1] / n
-    cov = z[1:p + 1, 1:p + 1] / n - np.outer(mean, mean)
+    moments = z[1:p + 1, 1:p + 1] / n
+    cov = moments - np.outer(mean, mean)
+    constant = np.diag(cov) <= 1e-12 * np.diag(moments)  # what rounding leaves of a constant's variance
+    cov[constant, :] = cov[:, constant] = 0.0
     return n, cov
 
 

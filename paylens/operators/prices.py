@@ -54,7 +54,7 @@ def adjust_for_location(df: DataFrame, index: DataFrame, reference: str, city: s
     city; unknown pairs keep the pay.  The index is cities squared, so it is broadcast."""
     idx = index.select(F.col("city_a").alias("_ra"), F.col("city_b").alias("_cb"),
                        F.col("mean_pct_diff").alias("_idx"))
-    j = df.join(F.broadcast(idx), (F.col(reference) == F.col("_ra")) & (F.col(city) == F.col("_cb")),
+    j = df.join(idx, (F.col(reference) == F.col("_ra")) & (F.col(city) == F.col("_cb")),
                 "left")
     diff = F.when(F.col(reference) == F.col(city), F.lit(0.0)).otherwise(F.col("_idx"))
     j = j.withColumn("pct_diff", diff).drop("_ra", "_cb", "_idx")

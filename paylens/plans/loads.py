@@ -98,7 +98,7 @@ def clean_hourly(raw: DataFrame, employers: DataFrame) -> DataFrame:
     df = latest.where(F.lower(F.col("full_pay_relevant_employee")).isNull()
                       | (F.lower(F.col("full_pay_relevant_employee")) != "false"))
     as_of = employers.select("employer_id", "as_of_date")
-    df = df.join(F.broadcast(as_of), on="employer_id", how="left")
+    df = df.join(as_of, on="employer_id", how="left")
     birth = serial_or_slash_timestamp("birth_date")
     service = serial_or_slash_timestamp("continuous_service_date")
     annual = F.col("hourly_pay") * 35 * 52
@@ -265,8 +265,8 @@ d AS (
     """ + _r2("bonus_without_voucher") + """ AS bonus_non_voucher, """ + _r2("aggregate_bonus") + """ AS total_bonus,
     """ + _r2("full_time_equivalent") + """ AS full_time_equivalent,
     bonus_without_voucher > 0 OR aggregate_bonus > 0 AS bonus_tf, service AS length_service,
-    greatest(0, year(as_of_date + INTERVAL 1 DAY) - year(service))::INT AS years_service,
-    greatest(0, year(as_of_date + INTERVAL 1 DAY) - year(birth))::INT AS age,
+    CASE WHEN service IS NOT NULL THEN greatest(0, year(as_of_date + INTERVAL 1 DAY) - year(service)) END::INT AS years_service,
+    CASE WHEN birth IS NOT NULL THEN greatest(0, year(as_of_date + INTERVAL 1 DAY) - year(birth)) END::INT AS age,
     gender, location, division, category, post_name, job_level, job_group, ethnic_origin,
     ethnic_grouping, white_vs_bame
   FROM t),

@@ -71,7 +71,7 @@ def location_adjusted_frame(spark: SparkSession, data_dir: str, extra: list[str]
     cur = load_current(spark, data_dir, ["location", "ft_pay_amount", "total_bonus_amount", *extra])
     employers = read_table(spark, data_dir, "employers").select(
         "employer_id", F.lower(F.trim("reference_city")).alias("_reference"))
-    cur = (cur.join(F.broadcast(employers), on="employer_id", how="left")
+    cur = (cur.join(employers, on="employer_id", how="left")
            .withColumn("city", price_city("location")))
     adj = ops.adjust_for_location(cur, consumer_index(spark, data_dir), "_reference", "city",
                                   "ft_pay_amount")

@@ -14,8 +14,9 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: str | None = No
 
 
 def csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a new CSV folder with a header row; NULLs become empty fields."""
-    df.write.mode(mode).option("header", True).option("nullValue", "").csv(path)
+    """Write a new CSV folder with a header row; NULLs become empty fields, outer spaces stay, quotes are doubled."""
+    writer = df.write.mode(mode).option("header", True).option("nullValue", "").option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def table_scan(spark: SparkSession, url: str, table_or_query: str,
