@@ -28,7 +28,8 @@ SHARD_BITS = 1 << 20  # 32 MB in all
 BITS_PER_ENTRY = 10
 PROBES = 5
 BIGRAM_WEIGHT = 0.2
-SENT_WORDS = 12_000_000  # most distinct words whose counts are sent to every task; more are joined by a shuffle
+ROWS = 2_000  # documents counted at a time
+SENT_WORDS = 8_000_000  # most distinct words whose counts are sent to every task; more are joined by a shuffle
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,10 +82,8 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS)):
             texts = [word_keys(text, hashes) for text in batch.column(0).to_pylist()]
-            if not texts:
-                continue
             words = np.concatenate(texts)
             end = word_keys("", hashes)
             before = np.concatenate([end, words[:-1]])  # every text follows an end

@@ -63,10 +63,10 @@ def broadcast_if_small(df: DataFrame, n_rows: int, most_rows: int = 200_000) ->
 
 
 class WordHashes(dict):
-    """64-bit hashes of words as unsigned integers; at most a million words are remembered."""
+    """64-bit hashes of words as unsigned integers; at most 400,000 words are remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 400_000:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
