@@ -4,8 +4,8 @@
 * ``row_positions``: dense 0-based positions in a global or per-group order without
   pulling a group into one task: a range-partitioned sort, per-partition counts
   (bounded by partitions x groups) and cumulative offsets.
-* ``exact_quantiles``: linear-interpolation quantiles from those positions, so a hot
-  group (one employer with a third of all rows) is spread over many tasks.
+* ``exact_quantiles``: linear-interpolation quantiles from counted values, spread over
+  many tasks even for a hot group (one employer with a third of all rows).
 """
 
 from __future__ import annotations
@@ -74,60 +74,59 @@ def row_positions(df: DataFrame, groups: Sequence[str], order: Sequence[str | Co
     return out.drop("_part", "_rowid", "_first", "_offset")
 
 
-# Largest group whose values may be merged by one task (Spark's exact ``percentile``
-# keeps a value -> count map per group).  Beyond it the distributed rank path is used.
-SINGLE_TASK_GROUP_LIMIT = 2_000_000
-
-
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
-                    probs: Sequence[float],
-                    single_task_limit: int = SINGLE_TASK_GROUP_LIMIT) -> DataFrame:
+                    probs: Sequence[float]) -> DataFrame:
     """Per group and p: the quantile with linear interpolation between order statistics.
 
     h = (n - 1) p; q = v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h]).
     Returns (groups..., p, quantile, n); NULL values are ignored.
-
-    The size of the largest group is measured first (one small aggregate).  Groups
-    within ``single_task_limit`` rows use Spark's exact ``percentile`` aggregate.
-    Larger ones go through ``row_positions`` (range-partitioned sort plus offsets),
-    so a hot group is ranked by many tasks; the wanted positions (2 per p and
-    group) are joined to the ranked rows and folded back with one aggregate.
     """
-    vals = df.select(*groups, value).where(F.col(value).isNotNull())
-    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    if largest <= single_task_limit:
-        ps = [float(p) for p in probs]
-        agg = vals.groupBy(*groups).agg(
-            F.percentile(F.col(value), F.array(*[F.lit(p) for p in ps])).alias("_q"),
-            F.count(F.lit(1)).alias("n"))
-        return agg.select(*groups, F.posexplode("_q").alias("_i", "quantile"), "n").select(
-            *groups, F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("_i") + 1).alias("p"),
-            "quantile", "n")
-    ps = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = (sizes.withColumn("p", F.explode(ps))
-              .withColumn("_h", (F.col("n") - 1).cast("double") * F.col("p"))
-              .withColumn("_lo", F.floor("_h").cast("bigint"))
-              .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("n") - 1))
-              .withColumn("_pos", F.explode(F.array_distinct(F.array("_lo", "_hi")))))
-    ranked = row_positions(vals, groups, [value], position_col="_pos")
-    hits = ranked.join(wanted, on=[*groups, "_pos"], how="inner")
-    folded = hits.groupBy(*groups, "p").agg(
-        F.first("n").alias("n"), F.first("_h").alias("_h"), F.first("_lo").alias("_lo"),
-        F.max(F.when(F.col("_pos") == F.col("_lo"), F.col(value))).alias("_vlo"),
-        F.max(F.when(F.col("_pos") == F.col("_hi"), F.col(value))).alias("_vhi"))
-    q = F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    return folded.select(*groups, "p", q.alias("quantile"), "n")
+    named = {f"_q{i}": float(p) for i, p in enumerate(probs)}
+    wide = quantile_columns(df, groups, value, named)
+    pairs = F.array(*[F.struct(F.lit(p).alias("p"), F.col(c).alias("quantile")) for c, p in named.items()])
+    return wide.select(*groups, F.explode(pairs).alias("_pair"), "n").select(*groups, "_pair.*", "n")
 
 
 def quantile_columns(df: DataFrame, groups: Sequence[str], value: str,
-                     named: dict[str, float],
-                     single_task_limit: int = SINGLE_TASK_GROUP_LIMIT) -> DataFrame:
-    """Wide form of ``exact_quantiles``: one row per group, one column per name."""
-    q = exact_quantiles(df, groups, value, list(named.values()), single_task_limit)
-    aggs = [F.max(F.when(F.col("p") == float(p), F.col("quantile"))).alias(name)
-            for name, p in named.items()]
-    return q.groupBy(*groups).agg(*aggs, F.max("n").alias("n"))
+                     named: dict[str, float]) -> DataFrame:
+    """Wide form of ``exact_quantiles``: one row per group, one column per name.
+
+    Equal values are counted first, so a common value is one row.  The counted values are
+    range-partitioned on (groups, value): a large group spans many partitions, and a running
+    count within each block plus the block's offset gives every value its positions.
+    """
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_w")))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Stored once: the block sizes and the running counts must see the same blocks.
+    blocks = materialize(counted.repartitionByRange(parts, *groups, "_v")
+                         .withColumn("_part", F.spark_partition_id()), "value-counts")
+    whole = Window.partitionBy(*groups)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = blocks.groupBy(*groups, "_part").agg(F.sum("_w").alias("_size"))
+    sizes = sizes.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_part").alias("_p"),
+                         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
+                         F.sum("_size").over(whole).alias("_n"))
+    same = F.col("_part") == F.col("_p")
+    for i, g in enumerate(groups):
+        same &= F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    running = F.sum("_w").over(Window.partitionBy(*groups, "_part").orderBy("_v"))
+    ranked = blocks.withColumn("_upto", running).join(sizes, same).withColumn("_upto", F.col("_upto") + F.col("_before"))
+
+    def at(position: Column) -> Column:
+        """The value at a 0-based position: the least one that more rows than that reach up to."""
+        return F.min(F.when(F.col("_upto") > position, F.col("_v")))
+
+    found = ranked.groupBy(*groups).agg(F.first("_n").alias("n"), *[
+        expr for name, p in named.items() for expr in (
+            at(F.floor((F.col("_n") - 1) * F.lit(float(p)))).alias(f"_lo_{name}"),
+            at(F.ceil((F.col("_n") - 1) * F.lit(float(p)))).alias(f"_hi_{name}"))])
+
+    def between(name: str, p: float) -> Column:
+        h = (F.col("n") - 1) * F.lit(float(p))
+        return F.col(f"_lo_{name}") + (h - F.floor(h)) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))
+
+    return found.select(*groups, *[between(name, p).alias(name) for name, p in named.items()], "n")
 
 
 def dense_numbers(df: DataFrame, order: Sequence[str], name: str = "employee",

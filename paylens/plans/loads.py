@@ -4,14 +4,13 @@ Every load reads with the declared schema, reduces each business key to its
 latest version (exact repeats are identical candidates, so they collapse in the
 same shuffle), derives full-time pay, rounds money to 2 dp (ties to even), drops
 incomplete rows and numbers the rows with a dense ``employee`` key in business-key
-order.  Writing overwrites the layout's table as a whole, so a rerun after a stop
+order.  Each run publishes a new version of the layout's table, so a rerun after a stop
 or after new lines arrive leaves exactly the load's result over all lines present.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,12 @@ from pyspark.sql import functions as F
 from paylens.functions.pay import (annual_from_weekly, as_number, hourly_from_annual,
                                    hourly_from_monthly, monthly_from_weekly, weekly_from_hourly)
 from paylens.functions.text import city_from_location, serial_or_slash_timestamp, year_ends_since
-from paylens.operators.cleaning import drop_incomplete, fill_missing, round_doubles, sparse_columns
+from paylens.operators.cleaning import drop_incomplete, fill_missing, round_doubles
 from paylens.operators.ranking import dense_numbers, latest_per_key
 from paylens.plans.current import keyed_lines
 from paylens.sources.schemas import ALLOWANCE_COLUMNS
-from paylens.session import materialize, scratch_path
+from paylens.session import checkpoint_root
+from paylens.sources import versions
 from paylens.sources.tables import read_table
 
 MULTISITE_OUT = ["employee", "employer_id", "payroll_number", "pay_from_date", "division", "team",
@@ -45,7 +45,7 @@ HOURLY_OUT = ["employee", "employer_id", "employee_ref", "hourly_salary", "annua
               "white_vs_bame"]
 ALLOWANCE_OUT = ["employee", "employer_id", "unique_id", "pay_point", "main_band_range", "rank_band",
                  "monthly_pay_basic", "age", "actual_worked_hours", "full_time_equivalent",
-                 "service_start_date", "gender", "disability", "ft_pt", "ethnicity", "ethnic_origin",
+                 "service_start_date", "gender", "disability", "ft_pt", "ethnicity",
                  *ALLOWANCE_COLUMNS, "total_allowances", "hourly_pay", "salary_per_week",
                  "salary_per_month", "salary_annual_35_ft"]
 
@@ -117,13 +117,13 @@ def clean_hourly(raw: DataFrame, employers: DataFrame) -> DataFrame:
     return number_rows(df, ["employer_id", "employee_ref"], HOURLY_OUT)
 
 
-def clean_allowance(raw: DataFrame, max_null: float = 0.4) -> DataFrame:
+def clean_allowance(raw: DataFrame) -> DataFrame:
     """Allowance-layout exports: filled and totalled allowances, hourly and 35-hour pay.
 
-    The sparse-column rule (NULL share of 40% or more) is measured after the
-    allowances are filled; it is what removes ``ethnic_origin``.
+    ``ethnic_origin`` and ``spec_location_allowance`` are too sparse to carry
+    (``sparse_column_report`` gives the NULL share of every column).
     """
-    latest = latest_per_key(raw.drop("spec_location_allowance"), ["employer_id", "unique_id"],
+    latest = latest_per_key(raw.drop("ethnic_origin", "spec_location_allowance"), ["employer_id", "unique_id"],
                             ["loaded_at"])
     total = F.aggregate(F.array(*[F.col(c) for c in ALLOWANCE_COLUMNS]), F.lit(0.0),
                         lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
@@ -134,33 +134,44 @@ def clean_allowance(raw: DataFrame, max_null: float = 0.4) -> DataFrame:
     df = df.withColumns({"hourly_pay": hourly, "salary_per_week": week,
                          "salary_per_month": monthly_from_weekly(week),
                          "salary_annual_35_ft": annual_from_weekly(week)})
-    keep = [c for c in ALLOWANCE_OUT[1:] if c in df.columns]
-    df = materialize(df.select(*keep), "allowance-derived")
-    dropped = set(sparse_columns(df, max_null)) - {"employer_id", "unique_id"}
-    df = df.drop(*dropped)
-    df = drop_incomplete(round_doubles(df))
-    return number_rows(df, ["employer_id", "unique_id"], [c for c in ALLOWANCE_OUT if c not in dropped])
+    df = drop_incomplete(round_doubles(df.select(*ALLOWANCE_OUT[1:])))
+    return number_rows(df, ["employer_id", "unique_id"], ALLOWANCE_OUT)
 
 
 def number_rows(df: DataFrame, order: list[str], columns: list[str]) -> DataFrame:
     return dense_numbers(df, order, "employee").select(*columns)
 
 
-def load_multisite_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_multisite(read_table(spark, data_dir, "payslips_multisite"))
+def _stored(df: DataFrame, data_dir: str, layout: str, out_dir: str | None) -> DataFrame:
+    """Publish a cleaned layout as the new version of its table and return the stored rows."""
+    return versions.replace(df, f"{out_dir or layouts_path(df.sparkSession, data_dir)}/{layout}")
+
+
+def layouts_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the cleaned tables of one data folder are kept unless a folder is named: the same
+    place on every run, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/payroll-layouts-{zlib.crc32(data_dir.encode()):08x}"
+
+
+def load_multisite_payroll(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and store the multi-site layout."""
+    return _stored(clean_multisite(read_table(spark, data_dir, "payslips_multisite")), data_dir, "multisite", out_dir)
 
 
-def load_annual_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_annual(read_table(spark, data_dir, "payslips_annual"))
+def load_annual_payroll(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and store the annual-pay layout."""
+    return _stored(clean_annual(read_table(spark, data_dir, "payslips_annual")), data_dir, "annual", out_dir)
 
 
-def load_hourly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_hourly(read_table(spark, data_dir, "payslips_hourly"),
-                        read_table(spark, data_dir, "employers"))
+def load_hourly_payroll(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and store the hourly-pay layout."""
+    cleaned = clean_hourly(read_table(spark, data_dir, "payslips_hourly"), read_table(spark, data_dir, "employers"))
+    return _stored(cleaned, data_dir, "hourly", out_dir)
 
 
-def load_allowance_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_allowance(read_table(spark, data_dir, "payslips_allowance"))
+def load_allowance_payroll(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and store the allowance layout."""
+    return _stored(clean_allowance(read_table(spark, data_dir, "payslips_allowance")), data_dir, "allowance", out_dir)
 
 
 LAYOUT_LOADS = {
@@ -171,27 +182,16 @@ LAYOUT_LOADS = {
 }
 
 
-def write_layout(df: DataFrame, path: str) -> DataFrame:
-    """Store a cleaned layout table as a new version folder under ``path`` and return it.
-
-    Each run adds ``version=<run id>``; readers take the newest complete version, so a
-    rerun after a stop, or after more lines arrive, publishes the load's full result
-    without touching earlier versions.
-    """
-    version = f"{path.rstrip('/')}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
-    df.write.mode("errorifexists").parquet(version)
-    return df.sparkSession.read.parquet(version)
-
-
 def load_all_payrolls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the four layout loads, store one table per layout under ``out_dir`` (a fresh
-    folder under the shared checkpoint root by default) and report rows read and written."""
-    out_dir = out_dir or scratch_path(spark, "payroll-layouts")
+    """Run the four layout loads and report rows read and written per layout.
+
+    Each layout table is replaced as a whole and only once its new version is complete. A run
+    that stops halfway leaves the earlier versions readable; the next run brings every table to
+    the load's result over all lines then present."""
     rows = []
     for layout, (table, load) in LAYOUT_LOADS.items():
         read = read_table(spark, data_dir, table).count()
-        stored = write_layout(load(spark, data_dir), f"{out_dir.rstrip('/')}/{layout}")
-        rows.append((layout, read, stored.count()))
+        rows.append((layout, read, load(spark, data_dir, out_dir).count()))
     return spark.createDataFrame(rows, "layout string, rows_read bigint, rows_written bigint")
 
 

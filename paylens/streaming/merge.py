@@ -1,43 +1,22 @@
-"""Partition-scoped upsert used by the streaming jobs' ``foreachBatch`` sinks.
+"""Upsert of the streaming jobs' ``foreachBatch`` sinks, scoped to the parts a batch touches.
 
-Each micro-batch is reduced to one row per key, merged with the stored rows of
-only the partitions it touches, staged in the shared checkpoint folder and then
-written with dynamic partition overwrite.  The merge is a max over an ordering,
-so replaying a batch after a restart gives the same table, and the job never
-overwrites files it is reading.  The target is the stream's own upserted table:
-only partitions this job wrote are replaced.
+Each micro-batch is merged with the stored rows of only the parts it touches and published as their
+new version. The merge keeps the greatest row by an ordering, so replaying a batch gives the same
+table, and a stop during the write leaves the earlier version in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from paylens.session import scratch_path
+from paylens.session import materialize
+from paylens.sources import versions
 
 
-def read_target(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_partitions(updates: DataFrame, target_path: str, partition_col: str,
-                     combine: Callable[[DataFrame], DataFrame], epoch_id: int) -> None:
-    """Merge ``updates`` into the partitions of ``target_path`` that they touch."""
-    spark = updates.sparkSession
-    touched = updates.select(partition_col).distinct()
-    current = read_target(spark, target_path)
-    if current is not None:
-        stored = current.join(F.broadcast(touched), on=partition_col, how="left_semi")
-        merged = combine(stored.unionByName(updates.select(*stored.columns)))
-    else:
-        merged = combine(updates)
-    staged = scratch_path(spark, f"stream-merge-{epoch_id}")
-    merged.write.mode("errorifexists").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
+def merge_parts(updates: DataFrame, target_path: str, part: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``updates`` into the parts of ``target_path`` named by their column ``part``."""
+    updates = materialize(updates, "stream-updates")
+    stored = versions.read(updates.sparkSession, target_path, updates, part)
+    versions.write_parts(combine(updates if stored is None else stored.unionByName(updates)), target_path, part)

@@ -1,7 +1,7 @@
 """Stream multi-site export lines into a table holding the latest line per employee-month.
 
 No watermark drops anything: lines that arrive weeks after their pay month are
-merged like any other.  The target is partitioned by pay month, so a micro-batch
+merged like any other.  The target is stored in parts by pay month, so a micro-batch
 rewrites only the months it touches.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from paylens.plans.etl import SOURCE_COLUMNS, SNAPSHOT_KEY, reduce_lines
 from paylens.operators.ranking import latest_per_key
 from paylens.sources.schemas import SCHEMAS
-from paylens.streaming.merge import merge_partitions, read_target
+from paylens.sources import versions
+from paylens.streaming.merge import merge_parts
 
 PARTITION = "pay_month"
 
@@ -25,7 +26,7 @@ def _latest(df: DataFrame) -> DataFrame:
 def apply_batch(batch: DataFrame, epoch_id: int, target_path: str) -> None:
     updates = (reduce_lines(batch).select(*SOURCE_COLUMNS)
                .withColumn(PARTITION, F.date_format("pay_from_date", "yyyy-MM")))
-    merge_partitions(updates, target_path, PARTITION, _latest, epoch_id)
+    merge_parts(updates, target_path, PARTITION, _latest)
 
 
 def start_payslip_ingest(spark: SparkSession, source_dir: str, target_path: str,
@@ -45,8 +46,7 @@ def start_payslip_ingest(spark: SparkSession, source_dir: str, target_path: str,
 
 def read_ingested(spark: SparkSession, target_path: str) -> DataFrame:
     """The upserted table: one row per key with all source columns."""
-    t = read_target(spark, target_path)
-    return t.select(*SOURCE_COLUMNS)
+    return versions.read(spark, target_path).select(*SOURCE_COLUMNS)
 
 
 def run_payslip_ingest(spark: SparkSession, source_dir: str, target_path: str,

@@ -1,7 +1,7 @@
 """Stream fetched price pages into the city price table.
 
 A city's rows are replaced only when a newer valid page (fetched_at, then page_id)
-arrives; older or rejected pages change nothing.  The table is partitioned by city.
+arrives; older or rejected pages change nothing.  The table is stored in parts by city.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from paylens.operators.ranking import latest_per_key
 from paylens.plans.prices import latest_valid_pages
 from paylens.sources import prices as src
 from paylens.sources.schemas import SCHEMAS
-from paylens.streaming.merge import merge_partitions, read_target
+from paylens.sources import versions
+from paylens.streaming.merge import merge_parts
 
 OUTPUT = [*src.PRICE_COLUMNS, "page_id"]
 
@@ -28,8 +29,7 @@ def _keep_newest_page(df: DataFrame) -> DataFrame:
 def apply_batch(batch: DataFrame, epoch_id: int, target_path: str) -> None:
     latest = latest_valid_pages(batch)
     rows = src.extract_page_prices(latest, ["city", "page_id", "fetched_at"])
-    merge_partitions(rows.select(*OUTPUT, "fetched_at"), target_path, "city", _keep_newest_page,
-                     epoch_id)
+    merge_parts(rows.select(*OUTPUT, "fetched_at"), target_path, "city", _keep_newest_page)
 
 
 def run_price_refresh(spark: SparkSession, source_dir: str, target_path: str,
@@ -42,5 +42,4 @@ def run_price_refresh(spark: SparkSession, source_dir: str, target_path: str,
          .foreachBatch(lambda df, epoch: apply_batch(df, epoch, target_path))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    t = read_target(spark, target_path)
-    return t.select(*OUTPUT)
+    return versions.read(spark, target_path).select(*OUTPUT)

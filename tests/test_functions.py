@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,15 +81,13 @@ def test_trim_percentiles_boundaries(spark):
     assert q.lo == pytest.approx(1.2) and q.hi == pytest.approx(17.8)
 
 
-def test_distributed_quantiles_match_single_task(spark):
-    rows = [(g, float((i * 37) % 101)) for g in (1, 2) for i in range(200 if g == 1 else 7)]
-    df = spark.createDataFrame(rows, "g long, v double")
-    a = {(r.g, r.p): r.quantile for r in ranking.exact_quantiles(df, ["g"], "v", [0, 0.05, 0.5, 0.95, 1]).collect()}
-    b = {(r.g, r.p): r.quantile for r in ranking.exact_quantiles(df, ["g"], "v", [0, 0.05, 0.5, 0.95, 1],
-                                                               single_task_limit=0).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert a[k] == pytest.approx(b[k])
+def test_quantiles_match_numpy_with_ties_and_null_groups(spark):
+    values = {1: [float((i * 37) % 11) for i in range(200)], 2: [3.0, -1.0, 3.0, 8.5], 3: [4.0], None: [1.0, 2.0]}
+    rows = [(g, v) for g, vs in values.items() for v in vs] + [(1, None), (4, None)]
+    df = spark.createDataFrame(rows, "g long, v double").repartition(5)
+    probs = [0.0, 0.05, 0.5, 0.95, 1.0]
+    got = {(r.g, r.p): (r.quantile, r.n) for r in ranking.exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert got == {(g, p): (pytest.approx(np.quantile(vs, p)), len(vs)) for g, vs in values.items() for p in probs}
 
 
 def test_dense_numbers_are_one_to_n(spark):
