@@ -16,7 +16,6 @@ from paylens.session import materialize
 
 WINDOW = 13
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -27,11 +26,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER)), F.lit(WORD), F.lit(0))
 
 
-def count_words(text: Column) -> Column:
-    """Number of ``words_of``; letter case does not matter for it."""
-    return F.size(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(ANY_CASE_WORD), F.lit(0))).cast("long")
-
-
 def item_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Distinct windows ``(window, items)``; an item of fewer words than ``WINDOW``, but not none, is one window."""
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), words_of(F.col(text_col)).alias("words"))
@@ -53,8 +47,10 @@ def find_passages(
     empty benchmark give no hits. Items without an id still mark words but are not listed; items that
     share an id count as one. Repeated rows get the same result; further columns are ignored.
     """
-    docs = df.select(F.col(id_col), F.col(text_col), row_key(id_col, text_col).alias("row"))
-    words = docs.select("row", words_of(F.col(text_col)).alias("words"))
+    words = df.select(F.col(id_col), row_key(id_col, text_col).alias("row"), words_of(F.col(text_col)).alias("words"))
+    # Cut once and stored: the words are read twice below, their number once more.
+    docs = materialize(words.withColumn("n_words", F.size("words").cast("long")), "document-words")
+    words = docs.select("row", "words")
 
     windows = materialize(item_windows(benchmark, item_col, item_text_col), "windows")
     n_windows = windows.count()
@@ -88,7 +84,7 @@ def find_passages(
     named = occurs.select("row", "window").distinct().join(broadcast_if_small(windows, n_windows), "window")
     named = named.select("row", F.explode("items").alias("item")).groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("items"))
     return (
-        docs.select(id_col, "row", count_words(F.col(text_col)).alias("n_words"))
+        docs.select(id_col, "row", "n_words")
         .join(hits.join(named, "row", "left"), "row", "left")
         .select(
             id_col, "row", "n_words",
