@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from paylens.llm.texts import ChunkIds, id_and_text, word_chunks
+from paylens.llm.texts import TextEncoder, id_and_text
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NO_PAIR = 1 << 60
@@ -89,26 +89,95 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Encoder:
-    """Encodes whole texts; the ids of recent chunks are kept."""
+class PairRanks:
+    """Merge ranks of neighbouring tokens, looked up for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        found = [
+            (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        ]
+        pairs = np.array([*found, (1 << 62, _NO_PAIR)], np.int64)
+        self.pairs, self.ranks = pairs[np.argsort(pairs[:, 0])].T.copy()
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair; ``_NO_PAIR`` if it has none or a side is missing (-1)."""
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where((self.pairs[at] == pairs) & (left >= 0) & (right >= 0), self.ranks[at], _NO_PAIR)
+
+
+def merge_pieces(pieces: list[bytes], size: int, byte_ids: np.ndarray, pair_ranks: PairRanks) -> list[bytes]:
+    """``merge_piece`` for many pieces of fewer than ``size`` bytes, a power of two: row i holds the segment tree of piece i."""
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    live = np.arange(size) < lengths[:, None]
+    tokens = np.full(live.shape, -1, np.int64)  # by the start of their range; the last column stays empty
+    tokens[live] = byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+    end = np.tile(np.arange(1, size + 1), (len(pieces), 1))
+    before = np.tile(np.arange(-1, size - 1) % size, (len(pieces), 1))
+    tree = np.full((len(pieces), 2 * size), _NO_PAIR, np.int64)
+    tree[:, size:-1] = pair_ranks(tokens[:, :-1], tokens[:, 1:])
+    level = size
+    while level > 1:
+        tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+        level //= 2
+    rows = np.flatnonzero(tree[:, 1] != _NO_PAIR)
+    while len(rows):
+        node = np.ones(len(rows), np.int64)
+        while node[0] < size:
+            node *= 2
+            node += tree[rows, node] > tree[rows, node + 1]
+        start = node - size
+        gone, previous = end[rows, start], before[rows, start]
+        stop = end[rows, gone]
+        tokens[rows, start], tokens[rows, gone] = tree[rows, 1], -1
+        end[rows, start] = stop
+        before[rows, stop] = start
+        merged, three = tokens[rows, start], np.tile(rows, 3)
+        node = np.concatenate([gone, start, previous]) + size
+        tree[three, node] = np.concatenate(
+            [np.full(len(rows), _NO_PAIR), pair_ranks(merged, tokens[rows, stop]), pair_ranks(tokens[rows, previous], merged)]
+        )
+        while node[0] > 1:
+            node >>= 1
+            tree[three, node] = np.minimum(tree[three, 2 * node], tree[three, 2 * node + 1])
+        rows = rows[tree[rows, 1] != _NO_PAIR]
+    ids = tokens[tokens >= 0].astype("<i4").tobytes()
+    ends = (4 * np.cumsum((tokens >= 0).sum(axis=1))).tolist()
+    return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        pieces = regex.compile(pattern).findall
-        encode = lambda chunk: array("i", [i for piece in pieces(chunk) for i in merge_piece(piece.encode(), ranks)]).tobytes()
-        marks = lru_cache(maxsize=10_000)(encode)
-        self.first, self.later = ChunkIds(marks), ChunkIds(lambda chunk: (encode if chunk[0] == " " else marks)(chunk), " ")
 
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *later = word_chunks(text)
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+class PieceEncoder:
+    """Encodes many short strings at once: split into pieces, short pieces merged side by side, long ones alone."""
+
+    SIZES = (8, 16, 32, 64)
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.ranks, self.split = ranks, regex.compile(pattern).findall
+        self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)])
+        self.pair_ranks = PairRanks(ranks)
+
+    def __call__(self, strings: list[str]) -> list[bytes]:
+        cut = [[piece.encode() for piece in self.split(string)] for string in strings]
+        known: dict[bytes, bytes] = {}
+        short: dict[int, list[bytes]] = {size: [] for size in self.SIZES}
+        for piece in {piece for pieces in cut for piece in pieces}:
+            size = max(self.SIZES[0], 1 << len(piece).bit_length())
+            if piece in self.ranks or size not in short:
+                known[piece] = array("i", merge_piece(piece, self.ranks)).tobytes()
+            else:
+                short[size].append(piece)
+        for size, pieces in short.items():
+            known.update(zip(pieces, merge_pieces(pieces, size, self.byte_ids, self.pair_ranks), strict=True))
+        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: bytes) -> Encoder:
+def _encoder(vocabulary: bytes) -> TextEncoder:
     """One encoder for all tasks of a worker process, so that its chunks stay known."""
-    return Encoder(parse_ranks(vocabulary))
+    return TextEncoder(PieceEncoder(parse_ranks(vocabulary)))
 
 
 def encode_texts(df: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,7 +192,7 @@ def encode_texts(df: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            found = [encoder.encode(text) for text in batch.column(1).to_pylist()]
+            found = list(encoder.encode(batch.column(1).to_pylist()))
             offsets = np.zeros(len(found) + 1, np.int32)
             np.cumsum([len(x) // 4 for x in found], out=offsets[1:])
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 import xxhash
@@ -73,25 +74,60 @@ class WordHashes(dict):
 
 
 class ChunkIds(dict):
-    """Ids of text chunks as little-endian 32-bit integers, worked out when first asked for.
+    """Ids of text chunks as little-endian 32-bit integers, each worked out once.
 
     Split patterns part a letter or digit from the marks after it, so ``word.`` and ``word,`` share the
-    ids of ``word``. At most ``most`` chunks are remembered.
+    ids of ``word``. About ``most`` chunks are remembered.
     """
 
     MARKS = ".,;:!?*$#%&|<>"
 
-    def __init__(self, encode: Callable[[str], bytes], lead: str = "", most: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], lead: str = "", most: int = 1_000_000):
         super().__init__()
         self.encode, self.lead, self.most = encode, lead, most
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= self.most:
+    def learn(self, chunks: set[str]) -> None:
+        """Make the ids of all ``chunks`` known, the new ones encoded together."""
+        new = {chunk for chunk in chunks if chunk not in self}
+        if len(self) + len(new) > self.most:
             self.clear()
-        stem = chunk.rstrip(self.MARKS)
-        if stem != chunk and stem and stem[-1].isalnum():
-            found = self[stem] + self.encode(chunk[len(stem) :])
-        else:
-            found = self.encode(self.lead + chunk)
-        self[chunk] = found
-        return found
+            new = chunks
+        marked, whole = [], set()
+        for chunk in new:
+            stem = chunk.rstrip(self.MARKS)
+            if stem != chunk and stem and stem[-1].isalnum():
+                marked.append((chunk, stem, chunk[len(stem) :]))
+                if stem not in self:
+                    whole.add(stem)
+            else:
+                whole.add(chunk)
+        words, marks = list(whole), list({mark for *_, mark in marked})
+        found = self.encode([self.lead + word for word in words] + marks)
+        self.update(zip(words, found))
+        mark_ids = dict(zip(marks, found[len(words) :], strict=True))
+        self.update((chunk, self[stem] + mark_ids[mark]) for chunk, stem, mark in marked)
+
+
+class TextEncoder:
+    """Ids of whole texts from an ``encode`` function for many short strings at once; known chunks are looked up."""
+
+    GROUP = 2_000_000  # characters of text cut into chunks at a time
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self.first, self.later = ChunkIds(encode), ChunkIds(encode, " ")
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        group, size = [], 0
+        for text in texts:
+            group.append(word_chunks(text))
+            size += len(text)
+            if size >= self.GROUP:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
+        self.first.learn({chunks[0] for chunks in group})
+        self.later.learn({chunk for chunks in group for chunk in islice(chunks, 1, None)})
+        for first, *later in group:
+            yield self.first[first] + b"".join(map(self.later.__getitem__, later))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from paylens.llm.texts import ChunkIds, id_and_text, word_chunks
+from paylens.llm.texts import TextEncoder, id_and_text
 
 SHARD_TOKENS = 2_000_000
 RANK_STEP = 512
@@ -105,20 +105,13 @@ class WaveletMatrix:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+def _encoder(tokenizer_json: str) -> TextEncoder:
     """Whole texts to ids by a ``tokenizers`` file; all tasks of a worker process share the chunks it knows."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    encode = lambda chunk: array("I", tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids).tobytes() if chunk else b""
-    marks = lru_cache(maxsize=10_000)(encode)
-    first, later = ChunkIds(marks), ChunkIds(lambda chunk: (encode if chunk[0] == " " else marks)(chunk), " ")
-
-    def run(text: str) -> bytes:
-        start, *rest = word_chunks(text)
-        return first[start] + b"".join(map(later.__getitem__, rest))
-
-    return run
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+    encode = Tokenizer.from_str(tokenizer_json).encode_batch_fast
+    return TextEncoder(lambda strings: [array("I", x.ids).tobytes() for x in encode(strings, add_special_tokens=False)])
 
 
 SHARD_SCHEMA = [
@@ -148,7 +141,7 @@ def write_tokens(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, shard = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, part, shard = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         doc_ids: list = []
         found: list[bytes] = []
         size = 0
@@ -160,8 +153,7 @@ def write_tokens(
 
         for batch in batches:
             kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.binary())] * 2, pa.list_(batch.column(0).type)]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encode(text)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
                 doc_ids.append(doc_id)
                 found.append(ids + end)
                 size += len(ids) // 4 + 1
