@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
@@ -206,15 +207,24 @@ def decode_ids(df: DataFrame, vocabulary: bytes, ids_col: str = "ids", out_col:
 
     An existing column named ``out_col`` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast({rank: token for token, rank in parse_ranks(vocabulary).items()})
+    ranks = parse_ranks(vocabulary)
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    shared = df.sparkSession.sparkContext.broadcast(tokens)
     df = df.drop(out_col)
     schema = StructType([*df.schema.fields, StructField(out_col, BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        vocabulary = pa.array(shared.value, pa.binary())
         for batch in batches:
             column = batch.column(batch.schema.names.index(ids_col))
-            texts = [b"".join(map(token, ids.as_py() or ())) for ids in column]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
+            lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+            found = vocabulary.take(column.flatten())
+            # the tokens lie end to end, so a text runs from the start of its first token to the end of its last
+            _, offsets, data = found.buffers()
+            ends = np.frombuffer(offsets, np.int32)[np.concatenate([[0], np.cumsum(lengths)])]
+            texts = pa.BinaryArray.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(ends), data])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=schema.names)
 
     return df.mapInArrow(run, schema)
