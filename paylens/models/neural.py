@@ -1,8 +1,8 @@
 """One-hidden-layer regression network trained with synchronous full-batch Adam.
 
 Each step broadcasts the weights, every partition returns its gradient sums
-(Arrow batches through ``mapInPandas``), and the driver adds the per-partition
-vectors (bounded by partitions x parameters) and takes one Adam step.  A hashed
+(Arrow batches through ``mapInPandas``), Spark adds them up per weight, and the driver
+takes one Adam step with that one vector.  A hashed
 30% of rows is held out for validation; training stops after ``patience`` epochs
 without improvement.  Scoring is a column expression pass with the final weights.
 """
@@ -51,18 +51,16 @@ def _grad_fn(weights_bc, p: int, h: int):
                 gw1 = xt.T @ d_r
                 gb1 = d_r.sum(axis=0)
                 g += np.concatenate([gw1.ravel(), gb1, gw2, [gb2]])
-        yield pd.DataFrame({"g": [g.tolist()], "tr_sse": [tr_sse], "tr_n": [tr_n],
-                            "va_sse": [va_sse], "va_n": [va_n]})
+        yield pd.DataFrame({"i": np.arange(len(g) + 4), "g": np.append(g, [tr_sse, tr_n, va_sse, va_n])})
     return run
 
 
-def train(df: DataFrame, hidden: int = 144, epochs: int = 70, lr: float = 0.01,
+def train(df: DataFrame, p: int, hidden: int = 144, epochs: int = 70, lr: float = 0.01,
           patience: int = 10, seed: int = 42):
-    """``df`` has ``x`` (array<double>, standardised), ``y`` (standardised) and ``is_val``.
+    """``df`` has ``x`` (array<double> of ``p`` values, standardised), ``y`` (standardised) and ``is_val``.
 
     Returns (weights, history rows (epoch, train_loss, val_loss), best epoch)."""
     spark = df.sparkSession
-    p = len(df.select("x").first()[0])
     rng = np.random.default_rng(seed)
     w = np.concatenate([rng.normal(0, np.sqrt(2.0 / p), p * hidden), np.zeros(hidden),
                         rng.normal(0, np.sqrt(1.0 / hidden), hidden), [0.0]])
@@ -73,15 +71,10 @@ def train(df: DataFrame, hidden: int = 144, epochs: int = 70, lr: float = 0.01,
     data = df.select("x", "y", "is_val")
     for epoch in range(1, epochs + 1):
         bc = spark.sparkContext.broadcast(w)
-        parts = data.mapInPandas(_grad_fn(bc, p, hidden),
-                                 "g array<double>, tr_sse double, tr_n long, va_sse double, va_n long"
-                                 ).collect()
+        sums = data.mapInPandas(_grad_fn(bc, p, hidden), "i int, g double").groupBy("i").agg(F.sum("g")).collect()
         bc.unpersist()
-        g = np.sum([np.array(r["g"]) for r in parts], axis=0)
-        tr_n = sum(r["tr_n"] for r in parts)
-        va_n = sum(r["va_n"] for r in parts)
-        tr_loss = sum(r["tr_sse"] for r in parts) / max(tr_n, 1)
-        va_loss = sum(r["va_sse"] for r in parts) / max(va_n, 1)
+        *g, tr_sse, tr_n, va_sse, va_n = (total for _, total in sorted(sums))
+        tr_loss, va_loss = tr_sse / max(tr_n, 1), va_sse / max(va_n, 1)
         history.append((epoch, tr_loss, va_loss))
         if va_loss < best - 1e-12:
             best, best_w, best_epoch, waited = va_loss, w.copy(), epoch, 0
@@ -89,11 +82,11 @@ def train(df: DataFrame, hidden: int = 144, epochs: int = 70, lr: float = 0.01,
             waited += 1
             if waited >= patience:
                 break
-        g = g / max(tr_n, 1)
+        g = np.array(g) / max(tr_n, 1)
         m = b1 * m + (1 - b1) * g
         v = b2 * v + (1 - b2) * g * g
         w = w - lr * (m / (1 - b1 ** epoch)) / (np.sqrt(v / (1 - b2 ** epoch)) + eps)
-    return best_w, history, best_epoch, p
+    return best_w, history, best_epoch
 
 
 def predict(df: DataFrame, weights: np.ndarray, p: int, hidden: int = 144) -> DataFrame:
