@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from paylens.llm.texts import TextEncoder, id_and_text
+from paylens.llm.texts import TextEncoder, id_and_text, small_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NO_PAIR = 1 << 60
@@ -192,7 +192,7 @@ def encode_texts(df: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = list(encoder.encode(batch.column(1).to_pylist()))
             offsets = np.zeros(len(found) + 1, np.int32)
             np.cumsum([len(x) // 4 for x in found], out=offsets[1:])
@@ -217,7 +217,7 @@ def decode_ids(df: DataFrame, vocabulary: bytes, ids_col: str = "ids", out_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pa.array(shared.value, pa.binary())
-        for batch in batches:
+        for batch in small_batches(batches):
             column = batch.column(batch.schema.names.index(ids_col))
             lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
             found = vocabulary.take(column.flatten())

@@ -39,6 +39,13 @@ def map_batches(df: DataFrame, run: Callable[[pa.RecordBatch], pa.RecordBatch],
     return df.mapInArrow(each, schema)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, to hold fewer results in memory at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def word_chunks(text: str) -> list[str]:
     """Cut ``text`` before every space that a visible character follows; that space is dropped.
 
@@ -82,7 +89,7 @@ class ChunkIds(dict):
 
     MARKS = ".,;:!?*$#%&|<>"
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], lead: str = "", most: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], lead: str = "", most: int = 600_000):
         super().__init__()
         self.encode, self.lead, self.most = encode, lead, most
 
