@@ -2,8 +2,9 @@
 
 Bigram counts are rounded down to powers of two. The filter holds each bigram once for every
 power up to its own, so a count is read by asking for one power after another until the filter
-says no. The filter has a fixed size and is sent to every task. Frequent bigrams go in first,
-as many count levels as there is room for; counting always covers the whole training text.
+says no. Every bigram of the training text is stored, and the filter grows with their number. It
+is sent to every task while it is small; beyond that its shards stay where they are and the
+bigrams to look up are sent to them.
 
 Word counts stay exact. Words and bigrams are 64-bit hashes.
 """
@@ -23,13 +24,14 @@ from paylens.llm.texts import WordHashes, id_and_text
 from paylens.session import materialize
 
 END = b"\n"  # no word holds it
-SHARDS = 256
-SHARD_BITS = 1 << 20  # 32 MB in all
+SHARD_BITS = 1 << 20
 BITS_PER_ENTRY = 10
 PROBES = 5
 BIGRAM_WEIGHT = 0.2
 ROWS = 2_000  # documents counted at a time
+SCORED_ROWS = 250  # documents scored at a time
 SENT_WORDS = 8_000_000  # most distinct words whose counts are sent to every task; more are joined by a shuffle
+SENT_SHARDS = 1_000  # most filter shards (128 KB each) sent to every task; to more, the bigrams are sent
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,10 +57,10 @@ def _slots(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
 
 
 class CountFilter:
-    """Bloom filter of bigrams and count levels; level j stands for ``least * 2 ** (j - 1)`` occurrences."""
+    """Bloom filter of bigrams and count levels; level j stands for ``2 ** (j - 1)`` occurrences."""
 
-    def __init__(self, shards: np.ndarray, least: int, levels: int):
-        self.shards, self.least, self.levels = shards, least, levels
+    def __init__(self, shards: np.ndarray, levels: int):
+        self.shards, self.levels = shards, levels
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Stored count of each bigram, 0 where it has none."""
@@ -66,19 +68,19 @@ class CountFilter:
         active = np.arange(len(keys))
         for level in range(1, self.levels + 1):
             some = keys[active]
-            shard = some & (SHARDS - 1)
+            shard = some % len(self.shards)
             held = np.ones(len(some), bool)
             for slot in _slots(some, level):
                 held &= (self.shards[shard, (slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             active = active[held]
             if not len(active):
                 break
-            found[active] = self.least * 2.0 ** (level - 1)
+            found[active] = 2.0 ** (level - 1)
         return found
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(bigram, key, n)``: counts of every word, and of every bigram that occurs more than once."""
+    """``(bigram, key, n)``: counts of every word and of every bigram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -92,35 +94,48 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), bigram)), pa.array(key), pa.array(n)], names=["bigram", "key", "n"])
 
     counted = docs.select(text_col).mapInArrow(run, "bigram boolean, key long, n long")
-    return counted.groupBy("bigram", "key").agg(F.sum("n").alias("n")).where("n > 1 or not bigram")
-
-
-def build_filter(bigrams: DataFrame) -> CountFilter:
-    """Put the bigrams of ``(key, n)`` into a filter, from the most frequent down to the least count that has room."""
-    level = lambda least: F.floor(F.log2(F.col("n") / least)).cast("int") + 1
-    sizes = bigrams.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).agg(F.count("*").alias("n")).toPandas()
-    sizes = dict(zip(sizes["power"], sizes["n"], strict=True))
-    top = max(sizes, default=1)
-    room, lowest = SHARDS * SHARD_BITS // BITS_PER_ENTRY, top
-    for power in range(top, 0, -1):
-        if sum(n * (p - power + 1) for p, n in sizes.items() if p >= power) > room:
-            break
-        lowest = power
-    least = 2**lowest
-
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(SHARD_BITS, bool)
-        keys, levels = rows["key"].to_numpy(np.int64), rows["level"].to_numpy()
-        for j in range(1, levels.max() + 1):
-            for slot in _slots(keys[levels >= j], j):
-                bits[slot.astype(np.int64)] = True
-        return pd.DataFrame({"shard": [int(keys[0] & (SHARDS - 1))], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    kept = bigrams.where(F.col("n") >= least).select("key", level(least).alias("level"), F.col("key").bitwiseAND(F.lit(SHARDS - 1)).alias("shard"))
-    shards = np.zeros((SHARDS, SHARD_BITS // 8), np.uint8)
-    for row in kept.groupBy("shard").applyInPandas(fill, "shard long, bits binary").toLocalIterator():
-        shards[row["shard"]] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(shards, least, top - lowest + 1)
+    return counted.groupBy("bigram", "key").agg(F.sum("n").alias("n"))
+
+
+class StoredFilter:
+    """The filter of all bigrams of ``(key, n)`` as a table ``(shard, bits)``, with as many shards as they need."""
+
+    def __init__(self, bigrams: DataFrame):
+        level = F.floor(F.log2("n")).cast("int") + 1
+        entries, levels = bigrams.agg(F.coalesce(F.sum(level), F.lit(0)), F.coalesce(F.max(level), F.lit(0))).first()
+        self.size, self.levels = max(1, -(-entries * BITS_PER_ENTRY // SHARD_BITS)), levels
+
+        def fill(rows: pd.DataFrame) -> pd.DataFrame:
+            bits = np.zeros(SHARD_BITS, bool)
+            keys, levels = rows["key"].to_numpy(np.int64), rows["level"].to_numpy()
+            for j in range(1, levels.max() + 1):
+                for slot in _slots(keys[levels >= j], j):
+                    bits[slot.astype(np.int64)] = True
+            return pd.DataFrame({"shard": rows["shard"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+        placed = bigrams.select("key", level.alias("level"), self.shard_of("key"))
+        self.shards = materialize(placed.groupBy("shard").applyInPandas(fill, "shard long, bits binary"), "filter")
+
+    def shard_of(self, key: str) -> Column:
+        return F.pmod(F.col(key), F.lit(self.size).cast("long")).alias("shard")
+
+    def gather(self) -> CountFilter:
+        """The whole filter in memory."""
+        shards = np.zeros((self.size, SHARD_BITS // 8), np.uint8)
+        for row in self.shards.toLocalIterator():
+            shards[row["shard"]] = np.frombuffer(row["bits"], np.uint8)
+        return CountFilter(shards, self.levels)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """``(pair, pairs)``: the stored count of each distinct bigram of ``keys(pair)``, worked out beside its shard."""
+        levels = self.levels
+
+        def ask(asked: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
+            bits = np.frombuffer(shard["bits"].iloc[0], np.uint8)[None] if len(shard) else np.zeros((1, SHARD_BITS // 8), np.uint8)
+            return pd.DataFrame({"pair": asked["pair"], "pairs": CountFilter(bits, levels).counts(asked["pair"].to_numpy(np.int64))})
+
+        asked = keys.distinct().select("pair", self.shard_of("pair"))
+        return asked.groupBy("shard").cogroup(self.shards.groupBy("shard")).applyInPandas(ask, "pair long, pairs double")
 
 
 def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,14 +150,15 @@ def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text_co
     counts = materialize(count_words(learned, text_col), "counts")
     words = counts.where("not bigram").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = df.sparkSession.sparkContext.broadcast(build_filter(counts.where("bigram").select("key", "n")))
+    stored = StoredFilter(counts.where("bigram").select("key", "n"))
     docs = id_and_text(df, id_col, text_col)
-    scored = _score_sent if distinct <= SENT_WORDS else _score_joined
-    return scored(docs, words, model, total, distinct, id_col).withColumn("train_tokens", F.lit(total).cast("long"))
+    scored = _score_sent if distinct <= SENT_WORDS and stored.size <= SENT_SHARDS else _score_joined
+    return scored(docs, words, stored, total, distinct, id_col).withColumn("train_tokens", F.lit(total).cast("long"))
 
 
-def _score_sent(docs: DataFrame, words: DataFrame, model, total: int, distinct: int, id_col: str) -> DataFrame:
-    """Scores with all word counts at hand in every task."""
+def _score_sent(docs: DataFrame, words: DataFrame, stored: StoredFilter, total: int, distinct: int, id_col: str) -> DataFrame:
+    """Scores with all word counts and the whole filter at hand in every task."""
+    model = docs.sparkSession.sparkContext.broadcast(stored.gather())
     known = words.toArrow()
     order = np.argsort(known["key"].to_numpy())
     lexicon = docs.sparkSession.sparkContext.broadcast(tuple(known[name].to_numpy()[order] for name in ("key", "n")))
@@ -153,8 +169,8 @@ def _score_sent(docs: DataFrame, words: DataFrame, model, total: int, distinct:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, (keys, n) = WordHashes(), lexicon.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, SCORED_ROWS):
+                rows = batch.slice(start, SCORED_ROWS)
                 texts = [word_keys(text, hashes) for text in rows.column(1).to_pylist()]
                 sizes = np.array(list(map(len, texts)))
                 tokens = np.concatenate(texts)
@@ -176,9 +192,9 @@ def _score_sent(docs: DataFrame, words: DataFrame, model, total: int, distinct:
     return docs.mapInArrow(run, schema)
 
 
-def _score_joined(docs: DataFrame, words: DataFrame, model, total: int, distinct: int, id_col: str) -> DataFrame:
-    """The same scores by joins, for more words than fit into a task."""
-    lists = [StructField(name, ArrayType(kind)) for name, kind in (("before", LongType()), ("word", LongType()), ("pairs", DoubleType()))]
+def _score_joined(docs: DataFrame, words: DataFrame, stored: StoredFilter, total: int, distinct: int, id_col: str) -> DataFrame:
+    """The same scores by joins, for more words or bigrams than fit into a task."""
+    lists = [StructField(name, ArrayType(LongType())) for name in ("before", "word", "pair")]
     schema = StructType([docs.schema[id_col], *lists])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,12 +202,13 @@ def _score_joined(docs: DataFrame, words: DataFrame, model, total: int, distinct
         for batch in batches:
             tokens = [word_keys(text, hashes) for text in batch.column(1).to_pylist()]
             before = [np.concatenate([x[-1:], x[:-1]]) for x in tokens]
-            pairs = [model.value.counts(bigram_keys(a, b)) for a, b in zip(before, tokens, strict=True)]
-            columns = [pa.array(x, pa.list_(kind)) for x, kind in ((before, pa.int64()), (tokens, pa.int64()), (pairs, pa.float64()))]
+            pairs = [bigram_keys(a, b) for a, b in zip(before, tokens, strict=True)]
+            columns = [pa.array(x, pa.list_(pa.int64())) for x in (before, tokens, pairs)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
 
     rows = materialize(docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "tokens")
-    tokens = rows.select("row", F.inline(F.arrays_zip("before", "word", "pairs")))
+    tokens = rows.select("row", F.inline(F.arrays_zip("before", "word", "pair")))
+    tokens = tokens.join(stored.look_up(tokens.select("pair")), "pair")
     tokens = tokens.join(words.withColumnsRenamed({"key": "word", "n": "seen"}), "word", "left")
     tokens = tokens.join(words.withColumnsRenamed({"key": "before", "n": "of_before"}), "before", "left").fillna(0, ["seen", "of_before"])
     base = (F.col("seen") + 1) / F.lit(float(total + distinct + 1))

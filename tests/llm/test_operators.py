@@ -180,6 +180,26 @@ def test_scores_by_both_ways_and_held_out_gain(docs, monkeypatch):
     assert sent[1].score > sent[1].base_score  # a held-out copy of a text that was learned
 
 
+def test_bigrams_seen_once_count_in_both_ways(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "pay gap report"), (2, "report gap pay"), (3, "pay gap report")], "doc_id long, text string")
+    for most in (language_model.SENT_SHARDS, 0):
+        monkeypatch.setattr(language_model, "SENT_SHARDS", most)
+        found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") == 1).collect()}
+        assert found[3].score > found[3].base_score and found[2].score < found[2].base_score
+
+
+def test_filter_grows_with_the_bigrams(spark):
+    frequent = spark.range(1_000_000).select(F.xxhash64("id").alias("key"), F.lit(2**29).alias("n"))
+    rare = spark.range(-1_000, 0).select(F.xxhash64("id").alias("key"), (F.col("id") % 3 + 3).alias("n"))
+    stored = language_model.StoredFilter(frequent.union(rare))
+    keys, n = (np.array(x) for x in zip(*rare.collect(), strict=True))
+    found = stored.gather().counts(keys)
+    least = 2 ** np.floor(np.log2(n))
+    assert (found >= least).all() and (found == least).mean() > 0.95
+    asked = {r.pair: r.pairs for r in stored.look_up(rare.select(F.col("key").alias("pair"))).collect()}
+    assert [asked[key] for key in keys] == found.tolist()
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none, vocabulary = docs.where("false"), bpe.read_vocabulary()
     token_store.write_tokens(none, str(tmp_path / "none"))
