@@ -23,7 +23,9 @@ from paylens.llm.texts import map_batches
 HIDDEN = {"script", "style", "head", "title", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
 #: Elements that are never part of an article.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu", "fieldset"}
-#: Words in a class, id or role that mark such parts.
+#: Those of them that may still stand around a whole page or article.
+AROUND = {"form", "fieldset"}
+#: A class, id or role made up of these words alone marks such parts; ``no-sidebar`` does not.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
@@ -61,8 +63,9 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.linked = self.links = self.articles = self.lists = 0
+        self.linked = self.links = self.articles = self.mains = self.lists = 0  # mains count as articles, too
         self.skipped, self.depth = "", 0  # the element left out just now, and how many of its name are open
+        self.resume: set[str] = set()  # elements that show that it should not be left out
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -70,7 +73,16 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, self.linked, self.articles > 0, self.lists > 0))
         self.parts, self.linked = [], 0
 
+    def is_named_aside(self, tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> bool:
+        """Whether a class, id or role says that the element is no part of an article."""
+        if tag in ("html", "body", "main") or (tag == "article" and not inside):
+            return False
+        names = [re.findall("[a-z]+", name) for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()]
+        return any(words and (ASIDE_WORDS.issuperset(words) or (words == ["header"] and not self.articles)) for words in names)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.skipped and tag in self.resume:
+            self.skipped = ""
         if self.skipped:
             if tag == self.skipped and tag not in ("p", "li"):
                 self.depth += 1
@@ -82,12 +94,13 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        words = {word for name, value in attrs if name in ("class", "id", "role") and value for word in re.findall("[a-z]+", value.lower())}
-        outer = tag == "header" or "header" in words
-        if tag in HIDDEN or tag in ASIDE or (outer and not self.articles) or (words & ASIDE_WORDS and tag not in ("html", "body")):
+        inside = self.articles > self.mains  # an article within an article is a comment or a teaser
+        if tag in HIDDEN or tag in ASIDE or (tag == "header" and not self.articles) or self.is_named_aside(tag, attrs, inside):
             self.skipped, self.depth = tag, 1
+            self.resume = set() if tag in HIDDEN else {"main"} if inside or tag in ASIDE - AROUND else MAIN
         elif tag in MAIN:
             self.articles += 1
+            self.mains += tag == "main"
         elif tag == "a":
             self.links += 1
         elif tag in ("ul", "ol"):
@@ -108,6 +121,7 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in MAIN:
             self.articles = max(0, self.articles - 1)
+            self.mains = max(0, self.mains - (tag == "main"))
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in ("ul", "ol"):

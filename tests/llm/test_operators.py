@@ -170,6 +170,22 @@ def test_main_text_leaves_boilerplate_out():
     assert boilerplate.main_text("") == "" and boilerplate.main_text("<nav>a") == ""
 
 
+def test_main_text_keeps_articles_in_elements_named_like_boilerplate():
+    text = "The article goes on for long enough to be counted as content of the page, whatever its parts are called."
+    for page in (
+        f'<div class="content no-sidebar"><article><p>{text}</p></article></div>',
+        f'<article class="post comments-open"><p>{text}</p></article>',
+        f'<article class="related"><p>{text}</p></article>',
+        f'<div class="menu"><p>Home</p><article><p>{text}</p></article></div>',
+        f'<main><div class="share"><article><p>{text}</p></article></div></main>',
+        f'<form id="search"><main><p>{text}</p></main></form>',
+        f'<article><p>{text}</p><div class="comments"><article><p>{text}</p></article></div></article>',
+        f'<main><p>{text}</p></main><aside><article><p>{text}</p></article></aside>',
+        f'<body><div class="post no-sidebar"><p>{text * 3}</p></div></body>',
+    ):
+        assert boilerplate.main_text(page) in (text, text * 3), page
+
+
 def test_scores_by_both_ways_and_held_out_gain(docs, monkeypatch):
     learned = F.col("doc_id") != 1
     sent = {r.doc_id: r for r in language_model.score_texts(docs, learned).collect()}
