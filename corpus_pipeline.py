@@ -21,9 +21,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least id."""
-    groups = jaccard.group_similar(docs)
-    return docs.join(groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each group of near duplicates, one with the least id; rows without words stay as they are."""
+    rows = jaccard.similar_rows(docs).groupBy("component", "row").agg(F.count("*").alias("copies"))
+    rows = materialize(rows, "near-rows")
+    least = F.struct(F.col("row.id").isNull(), "row")  # a null id comes last
+    first = rows.where("component is not null").groupBy("component").agg(F.min_by(F.struct("row", "copies"), least).alias("first"))
+    first = materialize(first.select("first.*"), "near-first")
+
+    key = row_key("doc_id", F.coalesce("text", F.lit("")))
+    keyed = docs.withColumn("row", key)
+    whole = first.where("copies = 1").select("row").union(rows.where("component is null").select("row"))
+    repeated = keyed.join(first.where("copies > 1"), "row", "left_semi").dropDuplicates(["row"])
+    return keyed.join(whole, "row", "left_semi").union(repeated).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -203,6 +203,14 @@ def group_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     are always linked; null ids are never the least unless a group has no other. An empty table
     gives an empty one; further columns are ignored.
     """
+    return similar_rows(df, id_col, text_col).select(id_col, "n_shingles", "component_id")
+
+
+def similar_rows(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``group_similar`` with their ``row`` key (null texts as empty ones) and ``component``.
+
+    ``component`` tells groups apart whatever their ids are; it is null for texts without shingles.
+    """
     docs = id_and_text(df, id_col, text_col)
     docs = docs.select(row_key(id_col, text_col).alias("row"), id_col, text_col)
     signed = materialize(_signatures(docs, id_col), "signatures")
@@ -235,8 +243,11 @@ def group_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ids = signed.where("n > 0").groupBy("class").agg(F.min(id_col).alias("least"))
     named = ids.join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = materialize(named.join(least, "component").select("class", "component_id"), "components")
+    named = materialize(named.join(least, "component").select("class", "component", "component_id"), "components")
     return (
-        signed.select(id_col, "n", F.when(F.col("n") > 0, F.col("class")).alias("class")).join(named, "class", "left")
-        .select(id_col, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col(id_col)).alias("component_id"))
+        signed.select("row", id_col, "n", F.when(F.col("n") > 0, F.col("class")).alias("class")).join(named, "class", "left")
+        .select(
+            "row", id_col, F.col("n").alias("n_shingles"), "component",
+            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col(id_col)).alias("component_id"),
+        )
     )

@@ -57,7 +57,7 @@ def word_chunks(text: str) -> list[str]:
     return text.split(" ")
 
 
-def row_key(id_col: str, text_col: str) -> Column:
+def row_key(id_col: str, text_col: str | Column) -> Column:
     """Key of a row for joining results back: its id and a hash of its text.
 
     As a struct it also matches rows with a null id, and it tells apart rows that share an id but not a text.

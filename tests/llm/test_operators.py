@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from paylens.llm import archive, boilerplate, bpe, decontaminate, jaccard, language_model, quality, repeats, secrets, token_store
 
 RANDOM = random.Random(7)
@@ -116,6 +117,19 @@ def test_near_duplicates_against_all_pairs(docs):
     assert {i: (rows[i].n_shingles, rows[i].component_id) for i in sets} == {i: (len(x), least[i]) for i, x in sets.items()}
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    other, third = prose(80), prose(80)
+    rows = [
+        (None, other, "a"), (1, BASE, "b"), (1, BASE, "b"), (1, BASE + " end", "c"), (2, BASE, "d"), (None, BASE, "e"),
+        (3, third, "f"), (3, prose(80), "g"), (None, third, "h"), (4, "", "i"), (4, "", "i"), (5, None, "j"), (None, " ", "k"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(r.source for r in kept.collect())
+    assert "".join(found).replace("c", "b") == "abfgiijk"
+
+
 def test_passages_against_all_windows(spark, docs):
     items = [(1, BASE[100:500]), (2, "one two"), (3, None), (None, prose(20)), (4, BASE[100:500]), (5, "never seen words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
