@@ -90,10 +90,25 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return headers.join(payloads, "digest").drop("digest")
 
 
+def rebuild_records(records: DataFrame) -> DataFrame:
+    """Add the full text of each record as column ``record``: header, blank line and, for responses, the payload.
+
+    Fails if what follows the blank line does not have the length and digest that the header states.
+    """
+    block = F.when(F.col("record_type") == "response", F.col("payload").cast("string")).otherwise("")
+    head = F.substring_index("record", CRLF * 2, 1)
+    found = F.substring(F.col("record").cast("binary"), F.octet_length(head) + 5, F.octet_length("record"))
+    stated = lambda pattern: F.regexp_extract(head, pattern, 1)
+    whole = (F.octet_length(found).cast("string") == stated(r"\r\nContent-Length: (\d+)$")) & (
+        (F.col("record_type") != "response") | (F.sha2(found, 256) == stated(r"\r\nWARC-Payload-Digest: sha256:(\w+)"))
+    )
+    damaged = F.raise_error(F.concat(F.lit("record does not match its header: "), head)).cast("boolean")
+    return records.withColumn("record", F.concat("header", F.lit(CRLF), block)).where(F.when(whole, True).otherwise(damaged))
+
+
 def warc_text(records: DataFrame) -> DataFrame:
-    """The full text of each record as column ``record``: header, blank line and, for responses, the payload.
+    """The full text of each record as the only column, ``record``.
 
     Written with ``option("lineSep", "\\r\\n\\r\\n").text(...)`` they form valid WARC files.
     """
-    block = F.when(F.col("record_type") == "response", F.decode("payload", F.lit("UTF-8"))).otherwise("")
-    return records.select(F.concat("header", F.lit(CRLF), block).alias("record"))
+    return rebuild_records(records).select("record")

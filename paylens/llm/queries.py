@@ -34,12 +34,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, read the archive back and list its records."""
+    """Archive every page, put every record together again from the archive and list them."""
     path = scratch_path(spark, "archive")
     pages = read_table(spark, data_dir, "pages")
     archive.write_archive(pages, path)
     id_type = pages.schema["page_id"].dataType
-    return archive.read_archive(spark, path).select(
+    return archive.rebuild_records(archive.read_archive(spark, path)).select(
         F.col("record_id").cast(id_type).alias("page_id"),
         "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(id_type).alias("refers_to"),

@@ -176,6 +176,19 @@ def test_archive_round_trip(spark, tmp_path):
         assert r.payload_digest == hashlib.sha256(r.payload).hexdigest() and r.payload_bytes == len(r.payload)
 
 
+def test_archived_records_are_whole(spark, tmp_path):
+    # the second payload is made up to be no valid UTF-8
+    pages = {"1": "<p>é</p>\r\n\r\n".encode() * 20, "2": b"\xff\xfe page", "3": b""}
+    rows = [(int(i), "http://é", html) for i, html in pages.items()] + [(4, None, pages["1"])]
+    archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html binary"), str(tmp_path / "warc"))
+    records = archive.read_archive(spark, str(tmp_path / "warc"))
+    rebuilt = archive.warc_text(records).select(F.col("record").cast("binary")).collect()
+    found = dict(bytes(r.record).split(b"\r\n\r\n", 1) for r in rebuilt)
+    assert {re.search(b"urn:page:(.)", head)[1].decode(): block for head, block in found.items()} == pages | {"4": b""}
+    with pytest.raises(Exception, match="does not match its header"):
+        archive.rebuild_records(records.withColumn("header", F.regexp_replace("header", "Length: ", "Length: 1"))).count()
+
+
 def test_main_text_leaves_boilerplate_out():
     page = """<html><head><title>t</title></head><body><nav><a href=x>Menu</a></nav><div class="cookie-notice">We use cookies</div>
     <article><h1>A &amp; B</h1><p>First <b>par</b>agraph<br>goes on for long enough to be counted as content of the page.<p>Short.
