@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import archive, boilerplate, bpe, decontaminate, jaccard, language_model, quality, repeats, secrets, token_store
+from paylens.llm import (
+    alignment, archive, boilerplate, bpe, decontaminate, filter_audit, jaccard, language_model, line_runs, quality, repeats, secrets, token_store,
+)
 from paylens.llm.texts import read_table
 from paylens.session import scratch_path
 
@@ -101,3 +103,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove at each step of every order, for each source, and their fair shares."""
+    counts = filter_audit.count_failures(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_audit.audit_filters(counts)
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents hold."""
+    found = line_runs.drop_common_lines(read_table(spark, data_dir, "documents"), min_docs=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover the same bytes of every document, and how usual their pairs are."""
+    aligned = alignment.align_texts(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
