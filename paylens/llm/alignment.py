@@ -8,12 +8,12 @@ lies: a link. Where both sides end, a group of tokens that cover the same bytes
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from paylens.llm.texts import TextEncoder, small_batches
+from paylens.llm.bpe import BYTE_LETTERS, SPLIT_PATTERN, PieceEncoder
+from paylens.llm.texts import ChunkIds, small_batches
 from paylens.session import materialize
 
 SENT_PAIRS = 2_000_000  # most frequent id pairs that every task is sent, about 35 MB; all others are looked up by a join
@@ -32,18 +33,18 @@ PAIR_STEP = 1 << 20  # a pair of ids as one number: first id * PAIR_STEP + secon
 _WORD_START = re.compile("(?<=[^ ]) ")
 
 
-def byte_level_tokens(vocabulary: dict[str, int]) -> list[bytes]:
-    """The bytes that every id of a byte-level vocabulary stands for.
+def byte_level_ranks(tokenizer: dict) -> dict[bytes, int]:
+    """Id of the bytes of every token of a byte-level ``tokenizers`` file, read as JSON; special tokens are left out.
 
-    Such vocabularies write printable Latin-1 bytes as themselves and the others as the characters from 256 on.
+    Such ids are merge ranks as long as merges are listed in the order of the tokens that they make.
     """
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [byte for byte in range(256) if byte not in plain]
-    byte_of = {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
-    tokens = [b""] * (max(vocabulary.values()) + 1)
-    for entry, i in vocabulary.items():
-        tokens[i] = bytes(byte_of[x] for x in entry) if all(x in byte_of for x in entry) else entry.encode()
-    return tokens
+    byte_of, special = {letter: byte for byte, letter in BYTE_LETTERS.items()}, {x["content"] for x in tokenizer["added_tokens"]}
+    vocabulary = tokenizer["model"]["vocab"]
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in tokenizer["model"]["merges"]]
+    merged = [vocabulary[left + right] for left, right in merges]
+    if merged != sorted(merged):
+        raise ValueError("the ids of this vocabulary do not follow the order of its merges")
+    return {bytes(map(byte_of.__getitem__, entry)): i for entry, i in vocabulary.items() if entry not in special}
 
 
 def piece_tokens(pieces: list[str]) -> list[bytes]:
@@ -53,58 +54,62 @@ def piece_tokens(pieces: list[str]) -> list[bytes]:
     ]
 
 
-class PieceWords(dict):
-    """Ids of words by a sentencepiece model, each word worked out once; about ``most`` are remembered.
+class RankEncoder:
+    """Ids of texts by merge ranks; special tokens written out in a text are ordinary text."""
+
+    LONG = 500_000  # characters; the fast library fails on much longer runs of white space
+
+    def __init__(self, ranks: dict[bytes, int]):
+        from tiktoken import Encoding
+
+        self.fast = Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.long = PieceEncoder(ranks)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            tokens[i] = token
+        self.tokens = pa.array(tokens, pa.binary())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [array("i", self.fast(text)).tobytes() if len(text) < self.LONG else self.long([text])[0] for text in texts]
+
+
+class PieceWords:
+    """Ids of texts by a sentencepiece model, each word worked out once.
 
     No piece of such a model reaches over the start of a word, and a space is put before every string
     that is encoded, so the ids of a text are those of its words.
     """
 
-    def __init__(self, model: bytes, most: int = 400_000):
+    def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        super().__init__()
-        self.processor, self.most = SentencePieceProcessor(model_proto=model), most
-        self.tokens = piece_tokens([self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())])
-        if any(b" " in token.lstrip(b" ") for token in self.tokens):
+        processor = SentencePieceProcessor(model_proto=model)
+        tokens = piece_tokens([processor.id_to_piece(i) for i in range(processor.get_piece_size())])
+        if any(b" " in token.lstrip(b" ") for token in tokens):
             raise ValueError("the model has pieces that reach over the start of a word")
-        self.space = array("i", [self.processor.piece_to_id("▁")]).tobytes()
+        self.tokens = pa.array(tokens, pa.binary())
+        space = array("i", [processor.piece_to_id("▁")]).tobytes()  # what an empty word after a last space stands for
+        self.words = ChunkIds(
+            lambda words: [array("i", ids).tobytes() if word else space for word, ids in zip(words, processor.encode(words, num_threads=1), strict=True)],
+            marks="",
+        )
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [_WORD_START.split(text) for text in texts]
-        words = {word for text in cut for word in text}
-        new = [word for word in words if word not in self]
-        if len(self) + len(new) > self.most:
-            for word in list(islice(self, len(self) // 2)):  # the older half
-                if word not in words:
-                    del self[word]
-        found = self.processor.encode(new, num_threads=1)
-        self.update((word, array("i", ids).tobytes()) for word, ids in zip(new, found, strict=True))
-        self[""] = self.space  # after a last space
-        return [b"".join(map(self.__getitem__, words)) for words in cut]
+        cut = [_WORD_START.split(text) if "  " in text or text[:1] == " " else text.split(" ") for text in texts]
+        self.words.learn({word for text in cut for word in text})
+        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
 
 class Sides(NamedTuple):
-    """Both tokenizers of a worker process, with the bytes of their tokens."""
+    """Both tokenizers of a worker process."""
 
-    first: TextEncoder
+    first: RankEncoder
     second: PieceWords
-    first_tokens: pa.Array
-    second_tokens: pa.Array
 
 
 @lru_cache(maxsize=1)
 def _sides(tokenizer_json: str, model: bytes) -> Sides:
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    encode = tokenizer.encode_batch_fast
-    first = TextEncoder(lambda strings: [array("i", x.ids).tobytes() for x in encode(strings, add_special_tokens=False)])
-    second = PieceWords(model)
-    tokens = pa.array(byte_level_tokens(tokenizer.get_vocab()), pa.binary())
-    return Sides(first, second, tokens, pa.array(second.tokens, pa.binary()))
+    return Sides(RankEncoder(byte_level_ranks(json.loads(tokenizer_json))), PieceWords(model))
 
 
 def _lists(ids: list[bytes]) -> pa.ListArray:
@@ -123,8 +128,8 @@ def _joined(tokens: pa.Array, ids: pa.ListArray) -> Iterator[bytes]:
 
 def encode_both(texts: list[str], sides: Sides) -> tuple[pa.ListArray, pa.ListArray]:
     """Ids of both sides for a space and each text; none where a side does not stand for exactly these bytes, or without text."""
-    first, second = list(sides.first.encode([" " + text for text in texts])), sides.second.encode(texts)
-    joined = zip(texts, _joined(sides.first_tokens, _lists(first)), _joined(sides.second_tokens, _lists(second)), strict=True)
+    first, second = sides.first.encode([" " + text for text in texts]), sides.second.encode(texts)
+    joined = zip(texts, _joined(sides.first.tokens, _lists(first)), _joined(sides.second.tokens, _lists(second)), strict=True)
     same = [text != "" and a == b == b" " + text.encode() for text, a, b in joined]
     return tuple(_lists([ids if keep else b"" for ids, keep in zip(side, same, strict=True)]) for side in (first, second))
 
@@ -146,8 +151,8 @@ def _ends(tokens: pa.Array, ids: pa.ListArray, side: str) -> pa.Table:
 
 def align_batch(first: pa.ListArray, second: pa.ListArray, sides: Sides) -> Aligned:
     """Links and groups of all texts at once: both sides of a text cover the same bytes, so texts end at common offsets."""
-    ends = _ends(sides.first_tokens, first, "first").join(
-        _ends(sides.second_tokens, second, "second"), "end", join_type="full outer", use_threads=False
+    ends = _ends(sides.first.tokens, first, "first").join(
+        _ends(sides.second.tokens, second, "second"), "end", join_type="full outer", use_threads=False
     )
     order = np.argsort(ends["end"].to_numpy(), kind="stable")
     of_first, of_second = (ends[side].is_valid().to_numpy()[order] for side in ("first", "second"))
@@ -233,7 +238,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
         def merged() -> pa.Table:
             return pa.concat_tables(held).group_by("pair", use_threads=False).aggregate([("n", "sum")]).rename_columns(["pair", "n"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             pairs = batch.column(0).flatten()
             counts = pa.table({"pair": pairs}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
             held.append(counts.rename_columns(["pair", "n"]))
@@ -281,7 +286,7 @@ def rate_links(aligned: DataFrame, most_sent: int = SENT_PAIRS) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = sent.value
-        for batch in batches:
+        for batch in small_batches(batches):
             links = batch.column("links")
             flat, text_of = links.flatten().to_numpy(), pc.list_parent_indices(links).to_numpy()
             at = np.minimum(np.searchsorted(pairs, flat), max(len(pairs) - 1, 0))

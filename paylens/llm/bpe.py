@@ -25,6 +25,9 @@ from paylens.llm.texts import TextEncoder, id_and_text, small_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NO_PAIR = 1 << 60
+#: How byte-level vocabularies write each byte: printable Latin-1 characters as themselves, the others as the characters from 256 on.
+_PLAIN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: chr(byte) for byte in _PLAIN} | {byte: chr(256 + i) for i, byte in enumerate(sorted({*range(256)} - _PLAIN))}
 
 
 def read_vocabulary(path: str | None = None) -> bytes:

@@ -84,24 +84,23 @@ class ChunkIds(dict):
     """Ids of text chunks as little-endian 32-bit integers, each worked out once.
 
     Split patterns part a letter or digit from the marks after it, so ``word.`` and ``word,`` share the
-    ids of ``word``. About ``most`` chunks are remembered.
+    ids of ``word``; pass no ``marks`` for tokenizers without this rule. About ``most`` chunks are remembered.
     """
 
-    MARKS = ".,;:!?*$#%&|<>"
-
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], lead: str = "", most: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], lead: str = "", marks: str = ".,;:!?*$#%&|<>", most: int = 600_000):
         super().__init__()
-        self.encode, self.lead, self.most = encode, lead, most
+        self.encode, self.lead, self.marks, self.most = encode, lead, marks, most
 
     def learn(self, chunks: set[str]) -> None:
         """Make the ids of all ``chunks`` known, the new ones encoded together."""
         new = {chunk for chunk in chunks if chunk not in self}
         if len(self) + len(new) > self.most:
-            self.clear()
-            new = chunks
+            for chunk in list(islice(self, len(self) // 2)):  # the older half
+                del self[chunk]
+            new = {chunk for chunk in chunks if chunk not in self}
         marked, whole = [], set()
         for chunk in new:
-            stem = chunk.rstrip(self.MARKS)
+            stem = chunk.rstrip(self.marks)
             if stem != chunk and stem and stem[-1].isalnum():
                 marked.append((chunk, stem, chunk[len(stem) :]))
                 if stem not in self:
@@ -116,16 +115,25 @@ class ChunkIds(dict):
 
 
 class TextEncoder:
-    """Ids of whole texts from an ``encode`` function for many short strings at once; known chunks are looked up."""
+    """Ids of whole texts from an ``encode`` function for many short strings at once; known chunks are looked up.
+
+    Texts that hold one of the ``special`` strings are never cut.
+    """
 
     GROUP = 2_000_000  # characters of text cut into chunks at a time
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: Iterable[str] = ()):
+        self.encode_strings, self.special = encode, tuple(special)
         self.first, self.later = ChunkIds(encode), ChunkIds(encode, " ")
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         group, size = [], 0
         for text in texts:
+            if any(mark in text for mark in self.special):
+                yield from self._encode_group(group)
+                yield from self.encode_strings([text])
+                group, size = [], 0
+                continue
             group.append(word_chunks(text))
             size += len(text)
             if size >= self.GROUP:
