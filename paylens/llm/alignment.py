@@ -63,14 +63,16 @@ class RankEncoder:
         from tiktoken import Encoding
 
         self.fast = Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.long = PieceEncoder(ranks)
+        self.ranks = ranks
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             tokens[i] = token
         self.tokens = pa.array(tokens, pa.binary())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [array("i", self.fast(text)).tobytes() if len(text) < self.LONG else self.long([text])[0] for text in texts]
+        return [
+            array("i", self.fast(text)).tobytes() if len(text) < self.LONG else PieceEncoder(self.ranks)([text])[0] for text in texts
+        ]
 
 
 class PieceWords:
@@ -92,6 +94,7 @@ class PieceWords:
         self.words = ChunkIds(
             lambda words: [array("i", ids).tobytes() if word else space for word, ids in zip(words, processor.encode(words, num_threads=1), strict=True)],
             marks="",
+            most=200_000,
         )
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -209,7 +212,7 @@ def align_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = _sides(*files.value)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 200):
             first, second = encode_both(batch.column(1).to_pylist(), sides)
             aligned = align_batch(first, second, sides)
             n_a, n_b = (pc.list_value_length(side).to_numpy().astype(np.int64) for side in (first, second))
@@ -286,7 +289,7 @@ def rate_links(aligned: DataFrame, most_sent: int = SENT_PAIRS) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = sent.value
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 200):
             links = batch.column("links")
             flat, text_of = links.flatten().to_numpy(), pc.list_parent_indices(links).to_numpy()
             at = np.minimum(np.searchsorted(pairs, flat), max(len(pairs) - 1, 0))

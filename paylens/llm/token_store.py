@@ -20,12 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from paylens.llm.bpe import BYTE_LETTERS
 from paylens.llm.texts import TextEncoder, id_and_text
 
 SHARD_TOKENS = 2_000_000
 RANK_STEP = 512
-LAST_LETTER = "\u0530"  # letters before it (Latin, Greek, Cyrillic) are letters in every version of Unicode
 
 
 class WaveletMatrix:
@@ -113,29 +111,12 @@ def _encoder(tokenizer_json: str) -> TextEncoder:
     Special tokens written out in a text become their own ids, as the library does by default.
     """
     from tokenizers import Tokenizer
-    from tokenizers.pre_tokenizers import ByteLevel
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    byte_level = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None
-    merge = tokenizer.model.tokenize
-
-    def encode(strings: list[str]) -> list[bytes]:
-        found = [b""] * len(strings)
-        others = []
-        for i, string in enumerate(strings):
-            if byte_level and (word := string.removeprefix(" ")).isalpha() and max(word) < LAST_LETTER:
-                # the split pattern keeps such a word whole, so the library's merges can take it as it is
-                tokens = merge(string.encode().decode("latin-1").translate(BYTE_LETTERS))
-                found[i] = array("I", [token.id for token in tokens]).tobytes()
-            else:
-                others.append(i)
-        for i, x in zip(others, tokenizer.encode_batch_fast([strings[i] for i in others], add_special_tokens=False), strict=True):
-            found[i] = array("I", x.ids).tobytes()
-        return found
-
-    return TextEncoder(encode, special)
+    encode = tokenizer.encode_batch_fast
+    return TextEncoder(lambda strings: [array("I", x.ids).tobytes() for x in encode(strings, add_special_tokens=False)], special)
 
 
 SHARD_SCHEMA = [
@@ -226,7 +207,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*same, doc_ids.values, pa.array(ends - n), pa.array(n), pa.array(texts, pa.binary())], names=schema.names)
 
     documents = shards.select("part", "shard", "lengths", "zeros", "planes", "ranks", "doc_ids").mapInArrow(run, schema)
-    return documents.join(F.broadcast(_starts(shards)), ["part", "shard"]).select(
+    return documents.join(_starts(shards), ["part", "shard"]).select(
         "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids"
     )
 
@@ -244,4 +225,4 @@ def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*same, pa.array(found.astype(np.int64))], names=schema.names)
 
     places = shards.select("part", "shard", "lengths", "zeros", "planes", "ranks").mapInArrow(run, schema)
-    return places.join(F.broadcast(_starts(shards)), ["part", "shard"]).select((F.col("shard_start") + F.col("offset")).alias("position"))
+    return places.join(_starts(shards), ["part", "shard"]).select((F.col("shard_start") + F.col("offset")).alias("position"))
