@@ -76,6 +76,8 @@ SCHEMAS: dict[str, str] = {
         "employer_id BIGINT, employer_name STRING, layout STRING, sector STRING, "
         "reference_city STRING, fte_hours DOUBLE, as_of_date DATE"),
     "cities": _schema("city_id BIGINT, city STRING, region STRING, population BIGINT"),
+    "export_files": _schema(
+        "file_id BIGINT, employer_id BIGINT, file_name STRING, received_at TIMESTAMP_NTZ, body STRING"),
 }
 
 PAYROLL_TABLES = ["payslips_multisite", "payslips_annual", "payslips_hourly", "payslips_allowance"]
