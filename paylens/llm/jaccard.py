@@ -7,8 +7,11 @@ least ``SIMILARITY``. The steps, none of which loses a link:
 2. A linked class shares many of the first shingles (in hash order) with another class. Classes
    that do not are set aside.
 3. The others order their shingles from rare to frequent. Linked classes share one of the
-   first quarter. All classes that share such a shingle meet in the bucket of the least of them.
-4. Each bucket stores its sets in a prefix tree. A set walks down the tree, so that overlaps
+   first quarter. All classes that share such a shingle belong to the bucket of the least of them.
+4. Each class first goes to the bucket that it shares most with. There most copies of a text find
+   one another, so few buckets are left whose classes are not all connected yet. Only those are
+   filled with all their classes.
+5. Each bucket stores its sets in a prefix tree. A set walks down the tree, so that overlaps
    with common beginnings are counted once, and leaves a branch as soon as the shingles that
    remain cannot reach the similarity, or when the branch holds only sets it is connected with.
 
@@ -134,11 +137,11 @@ class PrefixTree:
             self.parent[i] = i = self.parent[self.parent[i]]
         return i
 
-    def add(self, ordered: tuple[int, ...], compare: bool = True) -> int:
-        """Connect the set with every set it is similar to, then store it."""
+    def add(self, ordered: tuple[int, ...], known: int | None = None) -> int:
+        """Connect the set with ``known``, if given, and with every set it is similar to, then store it."""
         me, size, own = len(self.parent), len(ordered), set(ordered)
-        self.parent.append(me)
-        waiting = [(node, 0, 0) for node in self.root.below.values()] if compare else []
+        self.parent.append(me if known is None else self.find(known))
+        waiting = [(node, 0, 0) for node in self.root.below.values()]
         while waiting:
             node, overlap, depth = waiting.pop()
             if node.one is not None and self.find(node.one) == self.find(me):
@@ -184,17 +187,29 @@ def _join_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
     """Links that connect all similar classes of a bucket, one for each class that is not the first of its kind.
 
     The sets come from rare to frequent; from the other end, copies of a text share long beginnings.
+    Classes of one ``component`` are connected already.
     """
     bucket = bucket.sort_values(["class"])
-    tree = PrefixTree()
-    for ordered in bucket["shingles"]:
-        tree.add(tuple(ordered[::-1].tolist()))
+    tree, first = PrefixTree(), {}
+    for ordered, component in zip(bucket["shingles"], bucket["component"], strict=True):
+        me = tree.add(tuple(ordered[::-1].tolist()), first.get(component))
+        first.setdefault(component, me)
     classes = bucket["class"].to_numpy()
     roots = classes[[tree.find(i) for i in range(len(classes))]]
     found = pd.DataFrame({"a": classes, "b": roots})
     return found[found["a"] != found["b"]]
 
 
+def _bucket_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within each bucket of ``members`` (owner, class, component); crowded buckets are compared in pairs of parts."""
+    parts = members.groupBy("owner").agg(F.ceil(F.count("*") / BUCKET).cast("int").alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, part).alias("i"), F.greatest(i, part).alias("j")))
+    members = members.join(parts, "owner", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    placed = members.select("owner", "class", "component", F.inline(others)).join(sets.select("class", "shingles"), "class")
+    return materialize(placed.groupBy("owner", "i", "j").applyInPandas(_join_bucket, "a long, b long"), "links")
+
+
 def group_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row ``(id_col, n_shingles, component_id)`` for each row of ``df``.
 
@@ -232,12 +247,15 @@ def similar_rows(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     entries = sets.select("class", F.explode("prefix").alias("shingle"))
     owners = entries.groupBy("shingle").agg(F.min("class").alias("owner"), F.max("class").alias("last")).where("owner < last")
-    members = materialize(entries.join(owners, "shingle").select("owner", "class").distinct(), "members")
-    parts = members.groupBy("owner").agg(F.ceil(F.count("*") / BUCKET).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, part).alias("i"), F.greatest(i, part).alias("j")))
-    placed = members.join(parts, "owner").select("owner", "class", F.inline(others)).join(sets.select("class", "shingles"), "class")
-    links = placed.groupBy("owner", "i", "j").applyInPandas(_join_bucket, "a long, b long")
+    members = materialize(entries.join(owners, "shingle").groupBy("owner", "class").agg(F.count("*").alias("shared")), "members")
+    closest = members.groupBy("class").agg(F.max_by("owner", F.struct("shared", "owner")).alias("owner"))
+    links = _bucket_links(closest.withColumn("component", F.col("class")), sets)
+
+    found = connected_components(links).withColumnRenamed("node", "class")
+    members = members.select("owner", "class").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    members = materialize(members, "members")
+    apart = members.groupBy("owner").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
+    links = links.union(_bucket_links(members.join(apart, "owner", "left_semi"), sets))
 
     component = connected_components(links).withColumnRenamed("node", "class")
     ids = signed.where("n > 0").groupBy("class").agg(F.min(id_col).alias("least"))
