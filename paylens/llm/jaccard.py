@@ -4,8 +4,8 @@ Two texts are linked when their sets of five-word shingles have a Jaccard simila
 least ``SIMILARITY``. The steps, none of which loses a link:
 
 1. Texts with the same set form a class; from here on only classes are compared.
-2. A linked class shares many of the first shingles (in hash order) with another class. Classes
-   that do not are set aside.
+2. A linked class shares many of the first shingles (in hash order) with other classes, and at
+   least three quarters of all its shingles. Classes that do not are set aside.
 3. The others order their shingles from rare to frequent. Linked classes share one of the
    first quarter. All classes that share such a shingle belong to the bucket of the least of them.
 4. Each class first goes to the bucket that it shares most with. There most copies of a text find
@@ -93,6 +93,12 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _alone(entries: DataFrame) -> DataFrame:
+    """``(class, n_alone)``: how many of the shingles in ``entries`` (class, shingle) no other class has."""
+    owners = entries.groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("other")).where("class = other")
+    return owners.groupBy("class").agg(F.count("*").alias("n_alone"))
+
+
 def _ranked(sets: DataFrame) -> DataFrame:
     """Order each set from rare to frequent; ``prefix`` is the part that linked sets must share a shingle of."""
     counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
@@ -206,7 +212,9 @@ def _bucket_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, part).alias("i"), F.greatest(i, part).alias("j")))
     members = members.join(parts, "owner", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    placed = members.select("owner", "class", "component", F.inline(others)).join(sets.select("class", "shingles"), "class")
+    placed = materialize(members.select("owner", "class", "component", F.inline(others)), "placed")
+    # the sets are by far the larger side, so they should move only once, to their buckets
+    placed = sets.select("class", "shingles").join(broadcast_if_small(placed, placed.count(), 1_000_000), "class")
     return materialize(placed.groupBy("owner", "i", "j").applyInPandas(_join_bucket, "a long, b long"), "links")
 
 
@@ -230,9 +238,8 @@ def similar_rows(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     docs = docs.select(row_key(id_col, text_col).alias("row"), id_col, text_col)
     signed = materialize(_signatures(docs, id_col), "signatures")
 
-    seen = signed.where("n > 0").select("class", F.explode("first").alias("shingle"))
-    alone = seen.groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("other")).where("class = other")
-    alone = alone.groupBy("class").agg(F.count("*").alias("n_alone"))
+    # 48 bits of a hash tell shingles apart well enough here: two that are taken for one only keep a class in
+    alone = _alone(signed.where("n > 0").select("class", F.explode("first").alias("shingle")).withColumn("shingle", F.shiftright("shingle", 16)))
     classes = signed.where("n > 0").groupBy("class").agg(
         F.min("n").alias("n"), F.min(F.size("first")).alias("n_first"), F.min("row").alias("row")
     )
@@ -243,6 +250,11 @@ def similar_rows(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     wanted = broadcast_if_small(classes, classes.count(), 1_000_000)
     sets = materialize(_sets(docs.join(wanted, "row").select("class", text_col)), "sets")
+    alone = _alone(sets.select("class", F.explode("shingles").alias("shingle")))
+    possible = sets.select("class", F.size("shingles").alias("n")).join(alone, "class", "left")
+    possible = possible.where(100 * (F.col("n") - F.coalesce("n_alone", F.lit(0))) >= SIMILARITY * F.col("n"))
+    possible = materialize(possible.select("class"), "possible")
+    sets = sets.join(broadcast_if_small(possible, possible.count(), 1_000_000), "class")
     sets = materialize(_ranked(sets), "ranked")
 
     entries = sets.select("class", F.explode("prefix").alias("shingle"))
