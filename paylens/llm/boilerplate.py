@@ -20,17 +20,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 from paylens.llm.texts import map_batches
 
 #: Elements without text of their own to read.
-HIDDEN = {"script", "style", "head", "title", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
+HIDDEN = {"script", "style", "title", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
 #: Elements that are never part of an article.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu", "fieldset"}
 #: Those of them that may still stand around a whole page or article.
 AROUND = {"form", "fieldset"}
-#: A class, id or role made up of these words alone marks such parts; ``no-sidebar`` does not.
+#: A class, id or role made up of these words, and of none but words of layout beside them, marks such parts; ``no-sidebar`` does not.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
 }
+LAYOUT_WORDS = {
+    "area", "bar", "block", "bottom", "box", "container", "form", "group", "inner", "item", "items", "left", "links", "list", "outer", "panel",
+    "reader", "readers", "right", "section", "site", "slot", "thread", "top", "unit", "user", "widget", "wrap", "wrapper",
+}
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
@@ -46,6 +50,7 @@ STOP_WORDS = set(
 )
 
 SHORT, LONG = 70, 200
+DENSE_SCRIPT = 3  # letters of other scripts that one letter of a language without spaces stands for
 LINKED = 0.5
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.12, 0.25
 
@@ -78,7 +83,7 @@ class _Blocks(HTMLParser):
         if tag in ("html", "body", "main") or (tag == "article" and not inside):
             return False
         names = [re.findall("[a-z]+", name) for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()]
-        return any(words and (ASIDE_WORDS.issuperset(words) or (words == ["header"] and not self.articles)) for words in names)
+        return any((ASIDE_WORDS.intersection(words) and not set(words) - ASIDE_WORDS - LAYOUT_WORDS) or (words == ["header"] and not self.articles) for words in names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped and tag in self.resume:
@@ -134,19 +139,30 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def _decide(block: Block, has_article: bool) -> bool | None:
-    """Content, boilerplate or None for undecided, from one block alone."""
+def _stop_words(text: str) -> float:
+    words = text.lower().split()
+    return sum(word in STOP_WORDS for word in words) / len(words)
+
+
+def _decide(block: Block, has_article: bool, known_language: bool) -> bool | None:
+    """Content, boilerplate or None for undecided, from one block alone.
+
+    In a language whose stop words are not known, length and links decide.
+    """
     if has_article and not block.in_article:
         return False
     size, linked = len(block.text), block.linked / len(block.text)
     if linked > LINKED:
-        return False if block.in_list or not block.in_article else None
+        return None if block.in_article else False
+    if size > 15 * len(block.text.split()):
+        size *= DENSE_SCRIPT
     if size < SHORT:
         return None
     if block.in_article:
         return True  # its words need not look like prose
-    words = block.text.lower().split()
-    share = sum(word in STOP_WORDS for word in words) / len(words)
+    if not known_language:
+        return True if size >= LONG else None
+    share = _stop_words(block.text)
     if share >= MANY_STOP_WORDS or (share >= FEW_STOP_WORDS and size >= LONG):
         return True
     return None if share >= FEW_STOP_WORDS else False
@@ -160,7 +176,9 @@ def main_text(html: str) -> str:
     parser.end_block()
     blocks = parser.blocks
     has_article = any(block.in_article for block in blocks)
-    first = [_decide(block, has_article) for block in blocks]
+    prose = " ".join(block.text for block in blocks if len(block.text) >= SHORT)
+    known_language = not prose or _stop_words(prose) >= FEW_STOP_WORDS / 2
+    first = [_decide(block, has_article, known_language) for block in blocks]
     region = [block.in_article for block in blocks]
     n = len(blocks)
     before: list[int] = [-1] * n  # nearest decided block of the same region on either side

@@ -213,6 +213,49 @@ def test_main_text_keeps_articles_in_elements_named_like_boilerplate():
         assert boilerplate.main_text(page) in (text, text * 3), page
 
 
+def test_main_text_of_pages_with_loose_markup():
+    text = "The article goes on for long enough to be counted as content of the page, whatever stands beside it in the page."
+    assert boilerplate.main_text(f"<html><head><title>t</title><meta charset=utf-8><body><article><p>{text}</p></article>") == text
+    for name in ("comment-list", "comments-section", "reader-comments", "ad-slot"):
+        assert boilerplate.main_text(f'<article><p>{text}</p><div class="{name}"><p>{text}</p></div></article>') == text, name
+    sources = '<ul><li><a href="/a">First source</a></li><li><a href="/b">Second source</a></li></ul>'
+    assert boilerplate.main_text(f"<article><p>{text}</p>{sources}</article>") == f"{text} First source Second source"
+
+
+def test_main_text_in_other_languages():
+    # sentences made up for this test
+    for text in (
+        "Il divario retributivo di genere misura quanto guadagnano in meno le donne rispetto agli uomini. " * 3,
+        "Разрыв в оплате труда показывает, насколько меньше зарабатывают женщины по сравнению с мужчинами. " * 3,
+        "性别薪酬差距衡量女性的收入比男性低多少。公司每年都要公布这些数字，并说明原因。" * 3,
+    ):
+        page = f'<div><a href="/">Home</a> <a href="/x">X</a></div><div><p>{text}</p></div><div><a href="/y">{text[:90]}</a></div>'
+        assert boilerplate.main_text(page) == text.strip()
+
+
+def test_pipeline_runs_with_any_columns(spark, tmp_path):
+    odd = "doc_id long, text string, source string, n_words int, row string, document string, component string, spans string, words string"
+    good, other = prose(80), prose(90)
+    passage = " ".join(f"exam{i}" for i in range(20))
+    rows = [(i, text, "s", 1, "r", "d", "c", "p", "w") for i, text in enumerate([good, good, None, "", "too short", other, passage + " " + prose(30)])]
+    docs = spark.createDataFrame([*rows, rows[5]], odd)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [0, 5]
+    kept = {name: stage(spark, docs, str(tmp_path)) for name, stage in corpus_pipeline.STAGES[:-1]}
+    assert all(df.columns == docs.columns for df in kept.values())
+    assert {name: df.count() for name, df in kept.items()} == {"quality rules": 5, "near duplicates": 6, "benchmark decontamination": 7, "secrets": 8}
+    assert [stage(spark, docs.where("false"), str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
+
+
+def test_special_tokens_in_texts_are_stored_as_the_library_reads_them(spark, tmp_path):
+    texts = ["a<|endoftext|>b", "word<|endoftext|>", "x  <|endoftext|> y."]
+    token_store.write_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "t"))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = token_store.read_tokens(spark, str(tmp_path / "t")).orderBy("start").collect()
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in rows] == [library.encode(x, add_special_tokens=False).ids + [2] for x in texts]
+
+
 def test_scores_by_both_ways_and_held_out_gain(docs, monkeypatch):
     learned = F.col("doc_id") != 1
     sent = {r.doc_id: r for r in language_model.score_texts(docs, learned).collect()}
