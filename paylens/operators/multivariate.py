@@ -146,15 +146,17 @@ def sampling_adequacy(df: DataFrame, group: str, variables: Sequence[str]) -> Da
 
 
 FACTOR_SCHEMA = ("employer_id long, factor int, variable string, loading double, "
-                 "communality double, uniqueness double")
+                 "communality double, uniqueness double, weight double")
 
 
 def factor_loadings(df: DataFrame, group: str, variables: Sequence[str], factors: int = 5,
-                    iterations: int = 200) -> DataFrame:
+                    iterations: int = 20_000, rest: float = 1e-6) -> DataFrame:
     """Unrotated principal-axis factor loadings and communalities per group.
 
     Communalities start at the squared multiple correlations and are refined by
-    iterating the eigen decomposition of the reduced correlation matrix.
+    iterating the eigen decomposition of the reduced correlation matrix until none changes by
+    more than ``rest``; fails if that takes more than ``iterations`` steps. ``weight`` is what a
+    z-scored variable adds to the factor's regression score.
     """
     names = list(variables)
 
@@ -173,13 +175,15 @@ def factor_loadings(df: DataFrame, group: str, variables: Sequence[str], factors
             vals, vecs = principal_components(reduced)
             lam = vecs[:, :m] * np.sqrt(np.clip(vals[:m], 0, None))
             new = np.clip((lam ** 2).sum(axis=1), 0.0, 1.0)
-            if np.max(np.abs(new - h)) < 1e-8:
-                h = new
+            change, h = np.max(np.abs(new - h)), new
+            if change < rest:
                 break
-            h = new
-        rows = [(pdf[group].iloc[0], k + 1, v, float(lam[i, k]), float(h[i]), float(1 - h[i]))
+        else:
+            raise RuntimeError(f"the factors of group {pdf[group].iloc[0]} still change by {change:.1e} after {iterations} steps")
+        weight = np.linalg.pinv(r) @ lam
+        rows = [(pdf[group].iloc[0], k + 1, v, float(lam[i, k]), float(h[i]), float(1 - h[i]), float(weight[i, k]))
                 for k in range(m) for i, v in enumerate(names)]
         return pd.DataFrame(rows, columns=["employer_id", "factor", "variable", "loading",
-                                           "communality", "uniqueness"])
+                                           "communality", "uniqueness", "weight"])
 
     return correlation_matrices(df, group, names).groupBy(group).applyInPandas(per_group, FACTOR_SCHEMA)
