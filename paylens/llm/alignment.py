@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from paylens.llm.bpe import BYTE_LETTERS, SPLIT_PATTERN, PieceEncoder
-from paylens.llm.texts import ChunkIds, small_batches
+from paylens.llm import bpe
+from paylens.llm.texts import small_batches
 from paylens.session import materialize
 
 SENT_PAIRS = 2_000_000  # most frequent id pairs that every task is sent, about 35 MB; all others are looked up by a join
 FLUSH_PAIRS = 1_000_000
 PAIR_STEP = 1 << 20  # a pair of ids as one number: first id * PAIR_STEP + second id
-_WORD_START = re.compile("(?<=[^ ]) ")
 
 
 def byte_level_ranks(tokenizer: dict) -> dict[bytes, int]:
@@ -38,7 +37,7 @@ def byte_level_ranks(tokenizer: dict) -> dict[bytes, int]:
 
     Such ids are merge ranks as long as merges are listed in the order of the tokens that they make.
     """
-    byte_of, special = {letter: byte for byte, letter in BYTE_LETTERS.items()}, {x["content"] for x in tokenizer["added_tokens"]}
+    byte_of, special = {letter: byte for byte, letter in bpe.BYTE_LETTERS.items()}, {x["content"] for x in tokenizer["added_tokens"]}
     vocabulary = tokenizer["model"]["vocab"]
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in tokenizer["model"]["merges"]]
     merged = [vocabulary[left + right] for left, right in merges]
@@ -62,7 +61,7 @@ class RankEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         from tiktoken import Encoding
 
-        self.fast = Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.fast = Encoding("ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.ranks = ranks
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
@@ -71,48 +70,34 @@ class RankEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [
-            array("i", self.fast(text)).tobytes() if len(text) < self.LONG else PieceEncoder(self.ranks)([text])[0] for text in texts
+            array("i", self.fast(text)).tobytes() if len(text) < self.LONG else bpe.PieceEncoder(self.ranks)([text])[0] for text in texts
         ]
 
 
-class PieceWords:
-    """Ids of texts by a sentencepiece model, each word worked out once.
-
-    No piece of such a model reaches over the start of a word, and a space is put before every string
-    that is encoded, so the ids of a text are those of its words.
-    """
+class PieceEncoder:
+    """Ids of texts by a sentencepiece model, which puts a space before every text."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        processor = SentencePieceProcessor(model_proto=model)
-        tokens = piece_tokens([processor.id_to_piece(i) for i in range(processor.get_piece_size())])
-        if any(b" " in token.lstrip(b" ") for token in tokens):
-            raise ValueError("the model has pieces that reach over the start of a word")
-        self.tokens = pa.array(tokens, pa.binary())
-        space = array("i", [processor.piece_to_id("▁")]).tobytes()  # what an empty word after a last space stands for
-        self.words = ChunkIds(
-            lambda words: [array("i", ids).tobytes() if word else space for word, ids in zip(words, processor.encode(words, num_threads=1), strict=True)],
-            marks="",
-            most=200_000,
-        )
+        self.processor = SentencePieceProcessor(model_proto=model)
+        pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
+        self.tokens = pa.array(piece_tokens(pieces), pa.binary())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [_WORD_START.split(text) if "  " in text or text[:1] == " " else text.split(" ") for text in texts]
-        self.words.learn({word for text in cut for word in text})
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        return [array("i", ids).tobytes() for ids in self.processor.encode(texts, num_threads=1)]
 
 
 class Sides(NamedTuple):
     """Both tokenizers of a worker process."""
 
     first: RankEncoder
-    second: PieceWords
+    second: PieceEncoder
 
 
 @lru_cache(maxsize=1)
 def _sides(tokenizer_json: str, model: bytes) -> Sides:
-    return Sides(RankEncoder(byte_level_ranks(json.loads(tokenizer_json))), PieceWords(model))
+    return Sides(RankEncoder(byte_level_ranks(json.loads(tokenizer_json))), PieceEncoder(model))
 
 
 def _lists(ids: list[bytes]) -> pa.ListArray:
@@ -165,7 +150,7 @@ def align_batch(first: pa.ListArray, second: pa.ListArray, sides: Sides) -> Alig
     return Aligned(group[of_first], group[of_second], before(of_first), before(of_second))
 
 
-@lru_cache(maxsize=1)
+@lru_cache  # sizes are powers of two, so there are few
 def _numerals(size: int) -> pa.Array:
     """Decimal text of every id, followed by each of the marks of ``write_groups``."""
     return pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(size)], pa.binary())
