@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from paylens.llm import bpe
-from paylens.llm.texts import small_batches
+from paylens.llm.texts import rows_sent_at_once, small_batches
 from paylens.session import materialize
 
 SENT_PAIRS = 2_000_000  # most frequent id pairs that every task is sent, about 35 MB; all others are looked up by a join
-FLUSH_PAIRS = 1_000_000
+FLUSH_PAIRS = 400_000
+SENT_ROWS = 1_000  # a row brings some hundred links
 PAIR_STEP = 1 << 20  # a pair of ids as one number: first id * PAIR_STEP + second id
 
 
@@ -264,8 +265,9 @@ def rate_links(aligned: DataFrame, most_sent: int = SENT_PAIRS) -> DataFrame:
     the links whose second id is linked with no other id more often. Documents without links have zeros.
     """
     spark = aligned.sparkSession
-    rows = materialize(aligned.withColumn("row", F.monotonically_increasing_id()), "links")  # a stored number stays the same
-    counts = materialize(count_pairs(rows), "pair-ranks")
+    with rows_sent_at_once(spark, SENT_ROWS):
+        rows = materialize(aligned.withColumn("row", F.monotonically_increasing_id()), "links")  # a stored number stays the same
+        counts = materialize(count_pairs(rows), "pair-ranks")
     known = counts.where(F.col("n") >= _frequent(counts, most_sent)).toArrow().sort_by("pair")  # at most ``most_sent`` rows
     sent = spark.sparkContext.broadcast([known[name].to_numpy() for name in ("pair", "n", "best")])
     kept = [field for field in rows.schema.fields if field.name != "links"]
@@ -290,7 +292,8 @@ def rate_links(aligned: DataFrame, most_sent: int = SENT_PAIRS) -> DataFrame:
                 [*(batch.column(field.name) for field in kept), n_links, *map(pa.array, np.diff(sums)), rest], names=schema.names
             )
 
-    rated = materialize(rows.mapInArrow(run, schema), "rated-links")
+    with rows_sent_at_once(spark, SENT_ROWS):
+        rated = materialize(rows.mapInArrow(run, schema), "rated-links")
     rare = rated.select("row", F.explode("rest").alias("pair")).join(counts, "pair").groupBy("row")
     rare = rare.agg(F.sum(F.col("best").cast("long")).alias("rare_best"), F.sum("n").alias("rare_sum"))
     add = lambda name, other: (F.col(name) + F.coalesce(F.col(other), F.lit(0))).alias(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 import pyarrow as pa
@@ -46,6 +47,18 @@ def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1_000) -> Itera
             yield batch.slice(start, rows)
 
 
+@contextmanager
+def rows_sent_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run inside send Python workers batches of ``rows`` rows, so that neither side holds many wide rows at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def word_chunks(text: str) -> list[str]:
     """Cut ``text`` before every space that a visible character follows; that space is dropped.
 
