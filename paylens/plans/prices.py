@@ -14,6 +14,7 @@ from paylens.operators.reports import gap_ratio
 from paylens.plans.current import load_current
 from paylens.plans.sql_common import CURRENT_SQL, FOLD_GENDER_SQL
 from paylens.sources import prices as src
+from paylens.sources import versions
 from paylens.session import materialize, scratch_path
 from paylens.sources.tables import read_table
 
@@ -113,11 +114,15 @@ def latest_valid_pages(pages: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["city"], ["fetched_at", "page_id"])
 
 
-def extract_price_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item prices per city and category from each city's latest non-rejected page."""
+def extract_price_pages(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Item prices per city and category from each city's latest non-rejected page.
+
+    They replace the price table stored under ``out_path`` (by default a new one); readers see the earlier
+    table until the new one is complete.
+    """
     latest = latest_valid_pages(read_table(spark, data_dir, "price_pages"))
     out = src.extract_page_prices(latest, ["city", "page_id"])
-    return out.select(*src.PRICE_COLUMNS, "page_id")
+    return versions.replace(out.select(*src.PRICE_COLUMNS, "page_id"), out_path or scratch_path(spark, "page-prices"))
 
 
 def export_price_documents(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.plans import loads
+from paylens.plans import loads, prices
 from paylens.session import scratch_path
 from paylens.sources import versions
 from paylens.streaming.merge import merge_parts
@@ -50,3 +50,10 @@ def test_loads_resume_after_a_stop(spark, small_dir, monkeypatch):
         stored = versions.read(spark, f"{out}/{layout}")
         assert stored.count() == report[layout] == stored.select("employer_id", *key).distinct().count()
         assert stored.agg(F.max("employee")).first()[0] == report[layout]
+
+
+def test_extracted_prices_replace_the_stored_table(spark, small_dir):
+    path = scratch_path(spark, "page-prices")
+    for _ in range(2):
+        found = rows(prices.extract_price_pages(spark, small_dir, path))
+        assert found and rows(versions.read(spark, path)) == found
