@@ -1,8 +1,8 @@
-"""Removal of long byte strings that occur earlier in the corpus, by longest-previous-factor arrays.
+"""Removal of long byte strings that occur earlier in the corpus, by sorted suffixes.
 
-In suffix order the longest earlier match of a position is one of two neighbours: the nearest
-suffix before it, or after it, that starts earlier in the corpus. Where that match has
-``LENGTH`` bytes, the bytes it covers are removed; the first copy stays.
+Suffixes are sorted by their first ``LENGTH`` bytes and, where these are equal, by their place in the corpus.
+A suffix that follows an equal one repeats it, so the bytes of its prefix are removed; the first copy stays.
+How much further a match reaches makes no difference and is not worked out.
 
 Sorting every suffix of a corpus in one place is out of the question, so suffixes are brought
 together by content first. The least hash of the ``KEY``-byte strings inside a window of
@@ -12,7 +12,7 @@ Consecutive windows with the same string as their key form a run:
 1. Keys that occur once in the corpus cannot repeat anything and are dropped.
 2. Runs that equal an earlier run are removed whole. This settles the inside of long copies.
 3. The first runs of each kind that share a key, such as the ends of a copied passage, go to
-   the suffix arrays. Keys with more than ``CROWD`` different runs compare window hashes
+   the suffix sort. Keys with more than ``CROWD`` different runs compare window hashes
    instead, which Spark can reduce to a minimum before the shuffle.
 """
 
@@ -133,11 +133,10 @@ def _runs_like(docs: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
     return found if known is not None else found.join(wanted, by, "left_semi")
 
 
-def previous_factors(data: np.ndarray, starts: np.ndarray, order: np.ndarray, length: int = LENGTH) -> np.ndarray:
+def repeated_starts(data: np.ndarray, starts: np.ndarray, order: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Whether the suffix at each of ``starts`` has an earlier match of ``length`` bytes; ``order`` ranks them in the corpus.
 
-    Suffixes are sorted by their first ``length`` bytes by doubling. The previous and the next
-    smaller position in that order hold the longest earlier match, if it reaches ``length``.
+    Suffixes are sorted by their first ``length`` bytes, which doubling ranks as single numbers.
     """
     rank, size = data.astype(np.int64), 1
     while 2 * size <= length:
@@ -146,7 +145,7 @@ def previous_factors(data: np.ndarray, starts: np.ndarray, order: np.ndarray, le
     suffixes = np.lexsort((order, prefix))
     same = prefix[suffixes[1:]] == prefix[suffixes[:-1]]
     found = np.zeros(len(starts), bool)
-    # equal prefixes stand together in corpus order, so the previous smaller position is the one just before
+    # equal prefixes stand together in corpus order, so an earlier match is the one just before
     found[suffixes[1:]] = same & (order[suffixes[1:]] > order[suffixes[:-1]])
     return found
 
@@ -169,7 +168,7 @@ def _factor_spans(edges: DataFrame) -> DataFrame:
         next_place = np.any([x[order][1:] != x[order][:-1] for x in places], axis=0)
         position = np.empty(len(order), np.int64)
         position[order] = np.concatenate([[0], np.cumsum(next_place)])  # repeated rows stand at the same place
-        hit = previous_factors(np.frombuffer(b"".join(parts), np.uint8), starts, position)
+        hit = repeated_starts(np.frombuffer(b"".join(parts), np.uint8), starts, position)
         chosen, at = text[hit], place[hit]
         new = np.ones(len(at), bool)
         new[1:] = (chosen[1:] != chosen[:-1]) | (at[1:] != at[:-1] + 1)
