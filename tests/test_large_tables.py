@@ -39,3 +39,13 @@ def test_attributions_never_broadcast_employees(spark, monkeypatch):
     want = (x - np.array(mean)[np.arange(4000) % 2]) * [300, 100, -200]
     assert len(got) == 12_000 and all(abs(got[f"e{i}", f].attribution - want[i, j]) < 1 for i in range(4000) for j, f in enumerate("abc"))
     assert abs(got["e0", "a"].mean_abs_attribution - np.abs(want[::2, 0]).mean()) < 1
+
+
+def test_centres_move_by_sums_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "BLOCK", 50)
+    points = spark.createDataFrame([(g, [float(i % 2 * 10), float(i)]) for g in (1, 2) for i in range(200)], "g long, _x array<double>")
+    cents = spark.createDataFrame([(g, 2, [[0.0, 100.0], [10.0, 100.0]]) for g in (1, 2)], "g long, k int, _cents array<array<double>>")
+    sums = clustering.cluster_sums(clustering.packed(points, "g"), cents, "g", 2)
+    assert sums.count() <= 2 * 4 * 2  # a line for each centre and block, not for each point
+    moved = clustering.moved_centres(clustering.packed(points, "g"), cents, "g", 2).collect()
+    assert [(r._cents, r._moving) for r in moved] == [([[0.0, 99.0], [10.0, 100.0]], True)] * 2
