@@ -41,6 +41,15 @@ def test_attributions_never_broadcast_employees(spark, monkeypatch):
     assert abs(got["e0", "a"].mean_abs_attribution - np.abs(want[::2, 0]).mean()) < 1
 
 
+def test_tiles_are_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE", 10)
+    monkeypatch.setattr(tiles, "TASK_TILES", 4)
+    points = spark.createDataFrame([(1, i, [float(i), 0.0, 0.0]) for i in range(100)], "g long, point long, x array<double>")
+    count = lambda rows, others: pd.DataFrame({"met": [len(rows) * len(others)]})
+    found = tiles.over_tiles(points, "g", count, "met long").select("met", F.spark_partition_id().alias("task"))
+    assert found.agg(F.sum("met"), F.count_distinct("task") > 8).first() == (100 * 100, True)
+
+
 def test_centres_move_by_sums_of_blocks(spark, monkeypatch):
     monkeypatch.setattr(clustering, "BLOCK", 50)
     points = spark.createDataFrame([(g, [float(i % 2 * 10), float(i)]) for g in (1, 2) for i in range(200)], "g long, _x array<double>")
