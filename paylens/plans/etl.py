@@ -110,7 +110,7 @@ def anonymized_extract(spark: SparkSession, data_dir: str, out_path: str | None
 
 def export_payroll_variants(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    """CSV folders 'full', 'no_ethnicity' and 'no_tax' of the de-duplicated exports."""
+    """CSV folders 'full', 'no_ethnicity' and 'no_tax' of the de-duplicated exports, their files compressed by gzip."""
     base = out_dir or scratch_path(spark, "payroll-variants")
     rows = materialize(read_table(spark, data_dir, "payslips_multisite").dropDuplicates(),
                        "payroll-variants-source")
@@ -120,7 +120,7 @@ def export_payroll_variants(spark: SparkSession, data_dir: str,
     out = []
     for name, drop in variants.items():
         frame = rows.drop(*drop)
-        csv_export(frame, f"{base}/{name}")
+        csv_export(frame, f"{base}/{name}", compression="gzip")
         out.append((name, n, len(frame.columns)))
     return spark.createDataFrame(out, "variant string, row_count bigint, column_count int")
 

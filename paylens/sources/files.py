@@ -13,9 +13,9 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: str | None = No
     return reader.csv(path)
 
 
-def csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def csv_export(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write a new CSV folder with a header row; NULLs become empty fields, outer spaces stay, quotes are doubled."""
-    writer = df.write.mode(mode).option("header", True).option("nullValue", "").option("escape", '"')
+    writer = df.write.mode(mode).option("header", True).option("nullValue", "").option("escape", '"').option("compression", compression)
     writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 

@@ -41,6 +41,14 @@ def test_attributions_never_broadcast_employees(spark, monkeypatch):
     assert abs(got["e0", "a"].mean_abs_attribution - np.abs(want[::2, 0]).mean()) < 1
 
 
+def test_exports_are_compressed_and_whole(spark, small_dir, tmp_path):
+    [full, *_] = etl.export_payroll_variants(spark, small_dir, str(tmp_path)).collect()
+    stored = csv_scan(spark, str(tmp_path / "full"))
+    assert stored.count() == full.row_count and len(stored.columns) == full.column_count == 47
+    text = stored.agg(F.sum(F.length(F.concat_ws(",", *stored.columns)))).first()[0]
+    assert sum(p.stat().st_size for p in Path(tmp_path / "full").glob("part-*")) < text / 2
+
+
 def test_tiles_are_shared_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE", 10)
     monkeypatch.setattr(tiles, "TASK_TILES", 4)
