@@ -72,8 +72,11 @@ def reduce_lines(lines: DataFrame) -> DataFrame:
 
 def upsert(target: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
     """Insert update keys missing from the target; replace every non-key column of
-    existing keys by the update's values; other target rows stay."""
-    kept = target.join(updates.select(*key), on=key, how="left_anti").select(*target.columns)
+    existing keys by the update's values; other target rows stay.
+
+    The keys in both are found and stored first. They are mostly few, so the wide rows of the target stay where they are."""
+    replaced = materialize(target.select(*key).join(updates.select(*key), on=key, how="left_semi"), "replaced-keys")
+    kept = target.join(replaced, on=key, how="left_anti").select(*target.columns)
     return kept.unionByName(updates.select(*target.columns))
 
 

@@ -66,3 +66,13 @@ def test_centres_move_by_sums_of_blocks(spark, monkeypatch):
     assert sums.count() <= 2 * 4 * 2  # a line for each centre and block, not for each point
     moved = clustering.moved_centres(clustering.packed(points, "g"), cents, "g", 2).collect()
     assert [(r._cents, r._moving) for r in moved] == [([[0.0, 99.0], [10.0, 100.0]], True)] * 2
+
+
+def test_upsert_leaves_wide_rows_in_place(spark):
+    """Only the keys in both tables are sent to the target's rows."""
+    columns = "key long, wide string"
+    target = materialize(spark.range(3000).select(F.col("id").alias("key"), F.lit("old").alias("wide")), "target")
+    updates = spark.createDataFrame([(5, "new"), (9000, "new")], columns)
+    merged = etl.upsert(target, updates, ["key"])
+    assert any("replaced-keys" in part for part in sent_whole(merged))
+    assert merged.count() == 3001 and {tuple(r) for r in merged.where("wide = 'new'").collect()} == {(5, "new"), (9000, "new")}
