@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.plans.etl import SOURCE_COLUMNS, SNAPSHOT_KEY, reduce_lines
+from paylens.plans.current import keyed_lines
+from paylens.plans.etl import SOURCE_COLUMNS, SNAPSHOT_KEY
 from paylens.operators.ranking import latest_per_key
 from paylens.sources.schemas import SCHEMAS
 from paylens.sources import versions
@@ -20,12 +21,17 @@ PARTITION = "pay_month"
 
 
 def _latest(df: DataFrame) -> DataFrame:
-    return latest_per_key(df, SNAPSHOT_KEY, ["loaded_at", "batch_id"])
+    # The choice between tied lines must hang on the line alone, so the part is taken off and put back.
+    return _with_part(latest_per_key(df.drop(PARTITION), SNAPSHOT_KEY, ["loaded_at", "batch_id"]))
+
+
+def _with_part(df: DataFrame) -> DataFrame:
+    return df.withColumn(PARTITION, F.date_format("pay_from_date", "yyyy-MM"))
 
 
 def apply_batch(batch: DataFrame, epoch_id: int, target_path: str) -> None:
-    updates = (reduce_lines(batch).select(*SOURCE_COLUMNS)
-               .withColumn(PARTITION, F.date_format("pay_from_date", "yyyy-MM")))
+    # Not reduced here: the merge keeps the latest of new and stored lines in one shuffle.
+    updates = _with_part(keyed_lines(batch).select(*SOURCE_COLUMNS))
     merge_parts(updates, target_path, PARTITION, _latest)
 
 
