@@ -3,8 +3,8 @@
 Bigram counts are rounded down to powers of two. The filter holds each bigram once for every
 power up to its own, so a count is read by asking for one power after another until the filter
 says no. Every bigram of the training text is stored, and the filter grows with their number. It
-is sent to every task while it is small; beyond that its shards stay where they are and the
-bigrams to look up are sent to them.
+is sent to every task while it is small; beyond that its shards stay where they are, and blocks of
+documents send them each word and bigram once, packed, and get the counts back.
 
 Word counts stay exact. Words and bigrams are 64-bit hashes.
 """
@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from paylens.llm.texts import WordHashes, id_and_text
 from paylens.session import materialize
@@ -32,6 +32,8 @@ ROWS = 2_000  # documents counted at a time
 SCORED_ROWS = 250  # documents scored at a time
 SENT_WORDS = 8_000_000  # most distinct words whose counts are sent to every task; more are joined by a shuffle
 SENT_SHARDS = 1_000  # most filter shards (128 KB each) sent to every task; to more, the bigrams are sent
+BLOCK_CHARS = 8_000_000  # text whose words and bigrams are looked up together
+PART_SHARDS = 32  # filter shards in which one task looks bigrams up
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,25 +59,32 @@ def _slots(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
 
 
 class CountFilter:
-    """Bloom filter of bigrams and count levels; level j stands for ``2 ** (j - 1)`` occurrences."""
+    """Bloom filter of bigrams and count levels; level j stands for ``2 ** (j - 1)`` occurrences.
 
-    def __init__(self, shards: np.ndarray, levels: int):
-        self.shards, self.levels = shards, levels
+    ``shards`` may be every ``step``-th of ``size`` shards.
+    """
+
+    def __init__(self, shards: np.ndarray, levels: int, size: int | None = None, step: int = 1):
+        self.shards, self.levels, self.size, self.step = shards, levels, size or len(shards), step
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Stored count of each bigram, 0 where it has none."""
-        found = np.zeros(len(keys))
+        return np.append(0.0, 2.0 ** np.arange(self.levels))[self.levels_of(keys)]
+
+    def levels_of(self, keys: np.ndarray) -> np.ndarray:
+        """Highest stored level of each bigram, 0 where it has none."""
+        found = np.zeros(len(keys), np.uint8)
         active = np.arange(len(keys))
         for level in range(1, self.levels + 1):
             some = keys[active]
-            shard = some % len(self.shards)
+            shard = some % self.size // self.step
             held = np.ones(len(some), bool)
             for slot in _slots(some, level):
                 held &= (self.shards[shard, (slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             active = active[held]
             if not len(active):
                 break
-            found[active] = 2.0 ** (level - 1)
+            found[active] = level
         return found
 
 
@@ -138,6 +147,36 @@ class StoredFilter:
         return asked.groupBy("shard").cogroup(self.shards.groupBy("shard")).applyInPandas(ask, "pair long, pairs double")
 
 
+class Tokens:
+    """Words and bigrams of some texts, each different one once, and the sums over every text."""
+
+    def __init__(self, texts: list[str], hashes: dict[bytes, int]):
+        keys = [word_keys(text, hashes) for text in texts]
+        self.sizes = np.array(list(map(len, keys)))
+        tokens = np.concatenate(keys)
+        self.words, self.place = np.unique(tokens, return_inverse=True)
+        self.pairs = bigram_keys(np.concatenate([tokens[-1:], tokens[:-1]]), tokens)  # the last token is an end
+
+    def sums(self, seen: np.ndarray, pairs: np.ndarray, whole: int) -> list[np.ndarray]:
+        """Tokens, known tokens, base score and score of each text, from the counts of ``words`` and ``pairs``."""
+        seen = seen.astype(float)[self.place]
+        of_before = np.concatenate([seen[-1:], seen[:-1]])
+        base = (seen + 1) / whole
+        pairs = np.minimum(pairs, seen)
+        both = BIGRAM_WEIGHT * pairs / np.maximum(of_before, np.maximum(pairs, 1)) + (1 - BIGRAM_WEIGHT) * base
+        first = np.cumsum(self.sizes) - self.sizes
+        sums = [np.add.reduceat(x, first) for x in ((seen > 0).astype(np.int64), np.log10(base), np.log10(both))]
+        return [self.sizes.astype(np.int64), *sums]
+
+
+def _count_of(words: np.ndarray, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Count of each word by the ascending ``keys`` and their counts ``n``, 0 where it is not among them."""
+    if not len(keys):
+        return np.zeros(len(words), np.int64)
+    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+    return np.where(keys[at] == words, n[at], 0)
+
+
 def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the rows where ``training`` holds and score every row of ``df``.
 
@@ -152,70 +191,93 @@ def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text_co
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     stored = StoredFilter(counts.where("bigram").select("key", "n"))
     docs = id_and_text(df, id_col, text_col)
-    scored = _score_sent if distinct <= SENT_WORDS and stored.size <= SENT_SHARDS else _score_joined
-    return scored(docs, words, stored, total, distinct, id_col).withColumn("train_tokens", F.lit(total).cast("long"))
+    scored = _score_sent if distinct <= SENT_WORDS and stored.size <= SENT_SHARDS else _score_asked
+    return scored(docs, words, stored, total + distinct + 1, _score_schema(docs, id_col)).withColumn("train_tokens", F.lit(total).cast("long"))
 
 
-def _score_sent(docs: DataFrame, words: DataFrame, stored: StoredFilter, total: int, distinct: int, id_col: str) -> DataFrame:
+def _score_schema(docs: DataFrame, id_col: str) -> StructType:
+    fields = [StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()), StructField("score", DoubleType())]
+    return StructType([docs.schema[id_col], *fields])
+
+
+def _score_sent(docs: DataFrame, words: DataFrame, stored: StoredFilter, whole: int, schema: StructType) -> DataFrame:
     """Scores with all word counts and the whole filter at hand in every task."""
     model = docs.sparkSession.sparkContext.broadcast(stored.gather())
     known = words.toArrow()
     order = np.argsort(known["key"].to_numpy())
     lexicon = docs.sparkSession.sparkContext.broadcast(tuple(known[name].to_numpy()[order] for name in ("key", "n")))
-    fields = [StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()), StructField("score", DoubleType())]
-    schema = StructType([docs.schema[id_col], *fields])
-    whole = total + distinct + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, (keys, n) = WordHashes(), lexicon.value
+        hashes = WordHashes()
         for batch in batches:
             for start in range(0, batch.num_rows, SCORED_ROWS):
                 rows = batch.slice(start, SCORED_ROWS)
-                texts = [word_keys(text, hashes) for text in rows.column(1).to_pylist()]
-                sizes = np.array(list(map(len, texts)))
-                tokens = np.concatenate(texts)
-                distinct_tokens, place = np.unique(tokens, return_inverse=True)
-                seen = np.zeros(len(distinct_tokens))
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, distinct_tokens), len(keys) - 1)
-                    seen = np.where(keys[at] == distinct_tokens, n[at], 0).astype(float)
-                seen = seen[place]
-                before = np.concatenate([tokens[-1:], tokens[:-1]])  # the last token is an end
-                of_before = np.concatenate([seen[-1:], seen[:-1]])
-                base = (seen + 1) / whole
-                pairs = np.minimum(model.value.counts(bigram_keys(before, tokens)), seen)
-                both = BIGRAM_WEIGHT * pairs / np.maximum(of_before, np.maximum(pairs, 1)) + (1 - BIGRAM_WEIGHT) * base
-                first = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(x, first) for x in ((seen > 0).astype(np.int64), np.log10(base), np.log10(both))]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes.astype(np.int64)), *map(pa.array, sums)], names=schema.names)
+                tokens = Tokens(rows.column(1).to_pylist(), hashes)
+                sums = tokens.sums(_count_of(tokens.words, *lexicon.value), model.value.counts(tokens.pairs), whole)
+                yield pa.RecordBatch.from_arrays([rows.column(0), *map(pa.array, sums)], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
 
-def _score_joined(docs: DataFrame, words: DataFrame, stored: StoredFilter, total: int, distinct: int, id_col: str) -> DataFrame:
-    """The same scores by joins, for more words or bigrams than fit into a task."""
-    lists = [StructField(name, ArrayType(LongType())) for name in ("before", "word", "pair")]
-    schema = StructType([docs.schema[id_col], *lists])
+def _score_asked(docs: DataFrame, words: DataFrame, stored: StoredFilter, whole: int, schema: StructType) -> DataFrame:
+    """The same scores for more words or bigrams than fit into a task.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            tokens = [word_keys(text, hashes) for text in batch.column(1).to_pylist()]
-            before = [np.concatenate([x[-1:], x[:-1]]) for x in tokens]
-            pairs = [bigram_keys(a, b) for a, b in zip(before, tokens, strict=True)]
-            columns = [pa.array(x, pa.list_(pa.int64())) for x in (before, tokens, pairs)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
-
-    rows = materialize(docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "tokens")
-    tokens = rows.select("row", F.inline(F.arrays_zip("before", "word", "pair")))
-    tokens = tokens.join(stored.look_up(tokens.select("pair")), "pair")
-    tokens = tokens.join(words.withColumnsRenamed({"key": "word", "n": "seen"}), "word", "left")
-    tokens = tokens.join(words.withColumnsRenamed({"key": "before", "n": "of_before"}), "before", "left").fillna(0, ["seen", "of_before"])
-    base = (F.col("seen") + 1) / F.lit(float(total + distinct + 1))
-    pairs = F.least("pairs", F.col("seen").cast("double"))
-    both = BIGRAM_WEIGHT * pairs / F.greatest(F.col("of_before").cast("double"), pairs, F.lit(1.0)) + (1 - BIGRAM_WEIGHT) * base
-    sums = tokens.groupBy("row").agg(
-        F.count("*").alias("n_tokens"), F.count_if(F.col("seen") > 0).alias("n_known"),
-        F.sum(F.log10(base)).alias("base_score"), F.sum(F.log10(both)).alias("score"),
-    )
-    return rows.select("row", id_col).join(sums, "row").drop("row")
+    Word counts and filter shards are dealt into parts. Every block of documents asks each part for
+    its words and bigrams, 8 bytes for each different one, and works out the scores from the answers.
+    """
+    id_col, text_col = docs.columns
+    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    parts, size, levels = -(-stored.size // PART_SHARDS), stored.size, stored.levels
+    block = F.pmod(F.xxhash64(id_col, text_col), F.lit(chars // BLOCK_CHARS + 1))
+    blocks = docs.select(block.alias("block"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartition("block")
+
+    def dealt(keys: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order of ``keys`` by part, and where each part starts and the last ends."""
+        order = np.argsort(part, kind="stable")
+        return order, np.searchsorted(part[order], np.arange(parts + 1))
+
+    def read(texts: pa.Table) -> tuple[Tokens, np.ndarray, tuple, tuple]:
+        tokens = Tokens(texts["text"].to_pylist(), WordHashes())
+        pairs = np.unique(tokens.pairs)
+        return tokens, pairs, dealt(tokens.words, tokens.words % parts), dealt(pairs, pairs % size % parts)
+
+    def ask(texts: pa.Table) -> pa.Table:
+        tokens, pairs, *both = read(texts)
+        sent = []
+        for keys, (order, ends) in zip((tokens.words, pairs), both, strict=True):
+            keys = keys[order]
+            sent.append(pa.array([keys[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()))
+        return pa.table([pa.array(np.full(parts, texts["block"][0].as_py())), pa.array(np.arange(parts)), *sent], names=["block", "part", "words", "pairs"])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        shards = held.filter(held["bits"].is_valid())
+        bits = np.zeros((-(-size // parts), SHARD_BITS // 8), np.uint8)
+        for shard, found in zip(shards["shard"].to_pylist(), shards["bits"]):
+            bits[shard // parts] = np.frombuffer(found.as_buffer(), np.uint8)
+        model = CountFilter(bits, levels, size, parts)
+        known = held.filter(held["key"].is_valid()).sort_by("key")
+        keys, n = known["key"].to_numpy(), known["n"].to_numpy()
+        found = [[], []]
+        for row in range(asked.num_rows):
+            wanted, pairs = (np.frombuffer(asked[name][row].as_buffer(), np.int64) for name in ("words", "pairs"))
+            found[0].append(_count_of(wanted, keys, n).tobytes())
+            found[1].append(model.levels_of(pairs).tobytes())
+        return pa.table([asked["block"], asked["part"], *(pa.array(x, pa.binary()) for x in found)], names=["block", "part", "words", "pairs"])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, pairs, (word_order, _), (pair_order, _) = read(texts)
+        answers = answers.sort_by("part")
+        seen, level = np.empty(len(tokens.words), np.int64), np.empty(len(pairs), np.uint8)
+        seen[word_order] = np.frombuffer(b"".join(answers["words"].to_pylist()), np.int64)
+        level[pair_order] = np.frombuffer(b"".join(answers["pairs"].to_pylist()), np.uint8)
+        counts = np.append(0.0, 2.0 ** np.arange(levels))[level]
+        sums = tokens.sums(seen, counts[np.searchsorted(pairs, tokens.pairs)], whole)
+        return pa.table([texts["id"], *map(pa.array, sums)], names=schema.names)
+
+    none = lambda kind: F.lit(None).cast(kind)
+    held = stored.shards.select((F.col("shard") % parts).alias("part"), "shard", "bits", none("long").alias("key"), none("long").alias("n")).union(
+        words.select(F.pmod("key", F.lit(parts)), none("long"), none("binary"), "key", "n"))
+    packed = "block long, part long, words binary, pairs binary"
+    asked = blocks.groupBy("block").applyInArrow(ask, packed)
+    answers = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer, packed)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)

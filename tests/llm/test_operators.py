@@ -274,6 +274,18 @@ def test_bigrams_seen_once_count_in_both_ways(spark, monkeypatch):
         assert found[3].score > found[3].base_score and found[2].score < found[2].base_score
 
 
+def test_a_large_model_is_asked_in_blocks(docs, monkeypatch):
+    learned = F.col("doc_id") % 3 > 0
+    monkeypatch.setattr(language_model, "BITS_PER_ENTRY", 4_000)  # several shards for a few thousand bigrams
+    sent = language_model.score_texts(docs, learned).collect()
+    for name, value in {"SENT_SHARDS": 0, "PART_SHARDS": 3, "BLOCK_CHARS": 5_000}.items():
+        monkeypatch.setattr(language_model, name, value, raising=False)
+    asked = language_model.score_texts(docs, learned)
+    assert "Generate" not in asked._jdf.queryExecution().toString()  # no row for every token
+    rounded = lambda rows: sorted(((*r[:3], round(r.base_score, 6), round(r.score, 6)) for r in rows), key=str)
+    assert rounded(asked.collect()) == rounded(sent)
+
+
 def test_filter_grows_with_the_bigrams(spark):
     frequent = spark.range(1_000_000).select(F.xxhash64("id").alias("key"), F.lit(2**29).alias("n"))
     rare = spark.range(-1_000, 0).select(F.xxhash64("id").alias("key"), (F.col("id") % 3 + 3).alias("n"))
