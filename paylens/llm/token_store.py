@@ -9,21 +9,26 @@ Shards are Parquet rows, so any file system that Spark reaches can hold them.
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from paylens.llm.texts import TextEncoder, id_and_text
+from paylens.llm.bpe import BYTE_LETTERS
+from paylens.llm.texts import id_and_text, word_chunks
 
 SHARD_TOKENS = 2_000_000
 RANK_STEP = 512
+_SPACE = r"[\s\x0B\x1C-\x1F\x{85}\pZ]"
+INNER_SPACE = rf"{_SPACE} (?:{_SPACE}|\z)"  # where a text cannot simply be cut at its spaces
 
 
 class WaveletMatrix:
@@ -37,14 +42,16 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         zeros, planes, ranks = [], [], []
-        for bit in reversed(range(int(ids.max(initial=0)).bit_length())):
-            ones = (ids >> bit & 1).astype(bool)
+        highest = int(ids.max(initial=0))
+        ids = ids.astype(np.min_scalar_type(highest))
+        for bit in reversed(range(highest.bit_length())):
+            ones = (ids & ids.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones, bitorder="little").tobytes())
             steps = np.add.reduceat(ones, np.arange(0, len(ids), RANK_STEP), dtype=np.uint32)
             ranks.append(np.concatenate([[0], np.cumsum(steps)]).astype("<u4").tobytes())
-            low = ids[~ones]
+            low = ids.compress(~ones)
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[ones]])
+            ids = np.concatenate([low, ids.compress(ones)])
         return cls(len(ids), zeros, planes, ranks)
 
     def _ones(self, level: int, position: int) -> int:
@@ -95,28 +102,100 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """The whole sequence as 32-bit ids."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.zeros)) - 1))
         for bit, level in enumerate(reversed(range(len(self.zeros)))):
-            ones, above = self._bits(level), np.empty(self.length, np.uint32)
-            above[~ones] = ids[: self.zeros[level]]
-            above[ones] = ids[self.zeros[level] :] | np.uint32(1 << bit)
+            ones, above = self._bits(level), np.empty_like(ids)
+            above[np.flatnonzero(~ones)] = ids[: self.zeros[level]]
+            above[np.flatnonzero(ones)] = ids[self.zeros[level] :] | ids.dtype.type(1 << bit)
             ids = above
-        return ids
+        return ids.astype(np.uint32)
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> TextEncoder:
-    """Whole texts to ids by a ``tokenizers`` file; all tasks of a worker process share the chunks it knows.
+class WordEncoder:
+    """Whole texts to ids by a byte-level ``tokenizers`` file.
 
-    Special tokens written out in a text become their own ids, as the library does by default.
+    A text is cut into words, which never share a token, and the library encodes each different word once,
+    many in one string: only the first token of a word after a space holds that space, which tells the words
+    apart again. About ``most`` words stay known. Texts with a special token written out are never cut, so
+    it becomes its own id, as the library does by default.
     """
-    from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    encode = tokenizer.encode_batch_fast
-    return TextEncoder(lambda strings: [array("I", x.ids).tobytes() for x in encode(strings, add_special_tokens=False)], special)
+    GROUP = 16_000_000  # bytes of text cut into words at a time
+    JOINED = 200
+
+    def __init__(self, tokenizer_json: str, most: int = 1_000_000):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+        self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncommon = "|".join([INNER_SPACE, *map(re.escape, self.special)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.with_space[[i for token, i in vocabulary.items() if BYTE_LETTERS[ord(" ")] in token]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit integers."""
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // self.GROUP
+        starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(texts)]):
+            yield from self._encode_group(texts[start:end])
+
+    def _encode_group(self, texts: pa.Array) -> Iterator[bytes]:
+        if pc.any(pc.match_substring_regex(texts, self.uncommon)).as_py():
+            cut = pa.array([[x] if any(mark in x for mark in self.special) else word_chunks(x) for x in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            cut = pc.split_pattern(texts, " ")
+        words, n_words = cut.flatten(), pc.list_value_length(cut).to_numpy()
+        later = np.ones(len(words), bool)
+        later[np.cumsum(n_words) - n_words] = False  # no space before the first word of a text
+        first, rest = words.filter(pa.array(~later)), words.filter(pa.array(later)).dictionary_encode()
+        place = np.empty(len(words), np.int64)
+        place[later] = self._learn(rest.dictionary)[rest.indices.to_numpy()]
+        place[~later] = len(self.ids) + np.arange(len(first))
+        found = pa.concat_arrays([self.ids, self._lists(*self._alone(first.to_pylist()))]).take(pa.array(place))
+        ids = found.flatten().to_numpy().astype("<u4", copy=False).tobytes()
+        ends = (4 * found.offsets.to_numpy()[np.cumsum(n_words)].astype(np.int64)).tolist()
+        return (ids[a:b] for a, b in zip([0, *ends], ends))
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Make the ids of all ``words`` known, each with a space before it, and return their places."""
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
+        if len(self.words) + len(new) > self.most:
+            self._forget()
+            new = words
+        plain, other = [], []
+        for word in new.to_pylist():
+            (other if not word or word[0].isspace() or " " in word else plain).append(word)
+        joined, _ = self._alone(["".join([" " + word for word in plain[i : i + self.JOINED]]) for i in range(0, len(plain), self.JOINED)])
+        sizes = np.diff(np.flatnonzero(self.with_space[joined]), append=len(joined))
+        found = [self._lists(joined, sizes), self._lists(*self._alone([" " + word for word in other]))]
+        self.words = pa.concat_arrays([self.words, pa.array([*plain, *other], pa.string())])
+        self.ids = pa.concat_arrays([self.ids, *found])
+        return pc.index_in(words, value_set=self.words).to_numpy()
+
+    def _alone(self, strings: list[str]) -> tuple[np.ndarray, list[int]]:
+        """Ids of all strings end to end, and how many each has."""
+        ids, sizes = array("I"), []
+        for start in range(0, len(strings), 100):  # the library's results are far larger than the ids
+            for found in self.tokenizer.encode_batch_fast(strings[start : start + 100], add_special_tokens=False):
+                ids.extend(found.ids)
+                sizes.append(len(found))
+        return np.array(ids, np.uint32), sizes
+
+    @staticmethod
+    def _lists(ids: np.ndarray, sizes: Iterable[int]) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(ids))
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that its words stay known."""
+    return WordEncoder(tokenizer_json)
 
 
 SHARD_SCHEMA = [
@@ -158,7 +237,7 @@ def write_tokens(
 
         for batch in batches:
             kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.binary())] * 2, pa.list_(batch.column(0).type)]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
                 doc_ids.append(doc_id)
                 found.append(ids + end)
                 size += len(ids) // 4 + 1
@@ -177,7 +256,10 @@ def _shards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _starts(shards: DataFrame) -> DataFrame:
-    """Ids before each shard: running sums within a part, and over the parts, of which there are as many as tasks wrote."""
+    """Ids before each shard: running sums within a part, and over the parts, of which there are as many as tasks wrote.
+
+    One short row for about ``SHARD_TOKENS`` ids, so it can be sent to the ids instead of shuffling them.
+    """
     sizes = shards.select("part", "shard", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
     up_to = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -207,7 +289,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*same, doc_ids.values, pa.array(ends - n), pa.array(n), pa.array(texts, pa.binary())], names=schema.names)
 
     documents = shards.select("part", "shard", "lengths", "zeros", "planes", "ranks", "doc_ids").mapInArrow(run, schema)
-    return documents.join(_starts(shards), ["part", "shard"]).select(
+    return documents.join(F.broadcast(_starts(shards)), ["part", "shard"]).select(
         "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids"
     )
 
@@ -225,4 +307,4 @@ def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*same, pa.array(found.astype(np.int64))], names=schema.names)
 
     places = shards.select("part", "shard", "lengths", "zeros", "planes", "ranks").mapInArrow(run, schema)
-    return places.join(_starts(shards), ["part", "shard"]).select((F.col("shard_start") + F.col("offset")).alias("position"))
+    return places.join(F.broadcast(_starts(shards)), ["part", "shard"]).select((F.col("shard_start") + F.col("offset")).alias("position"))

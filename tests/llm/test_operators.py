@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -66,6 +67,26 @@ def test_token_store_round_trip_and_lookup(spark, docs, tmp_path):
     assert sorted(r.position for r in token_store.find_token(spark, path, 2).collect()) == np.flatnonzero(whole == 2).tolist()
 
 
+def test_words_are_encoded_once_and_many_at_a_time():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_store.WordEncoder(file.read(), most=2000)
+    library, sent = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, strings, **settings):
+            sent.extend(strings)
+            return library.encode_batch_fast(strings, **settings)
+
+    encoder.tokenizer = Counting()
+    texts = [" ".join(["So", *(f"w{i}x." for i in range(start, start + 900))]) for start in (0, 300, 0, 5000)]
+    ids = lambda strings: [np.array(x.ids, "<u4").tobytes() for x in library.encode_batch_fast(strings, add_special_tokens=False)]
+    assert list(encoder.encode(pa.array(texts))) == ids(texts)
+    assert len(sent) < 30 and sum(map(len, sent)) < 0.8 * sum(map(len, texts))
+    parts = ["a", "b ", " ", "  ", "\n", "'s", ".", "\xa0", "\u3000", "\x1c", "\x85", "é", "7", "<|endoftext|>", "\t", "\0"]  # made-up odd white space
+    odd = ["".join(RANDOM.choices(parts[: 4 + i % 13], k=i % 12)) for i in range(600)]
+    assert [x for text in odd for x in encoder.encode(pa.array([text]))] == list(encoder.encode(pa.array(odd))) == ids(odd)
+
+
 def test_wavelet_matrix_answers_like_the_sequence():
     ids = np.random.default_rng(1).integers(0, 300, 5000).astype(np.uint32)
     matrix = token_store.WaveletMatrix.build(ids)
