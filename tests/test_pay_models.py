@@ -28,6 +28,14 @@ def test_attributions_sum_to_the_prediction(spark):
     assert np.corrcoef(out.company_tenure, [x["company_tenure"] for x in out.attributions])[0, 1] > 0.95
 
 
+def test_like_rows_follow_one_another_in_every_task(spark, monkeypatch):
+    monkeypatch.setattr(trees, "TASK_ROWS", 50)
+    rows = spark.createDataFrame([(i % 7, i % 5) for i in range(200)], "a int, b int")
+    parts = trees.over_all_cores(rows, ["a", "b"]).rdd.glom().collect()
+    assert len(parts) > 1 and sum(map(len, parts)) == 200
+    assert all(part == sorted(part, key=lambda r: (r.b, r.a)) for part in parts)
+
+
 def test_network_learns_a_bend(spark):
     x = np.random.default_rng(5).normal(size=(600, 2))
     y = np.abs(x[:, 0]) - 0.5 * x[:, 1]
